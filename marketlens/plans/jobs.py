@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import customers, etl, products, sales
+from ..operators import assessment, churn, customers, etl, insights, products, profiling, quality, sales
 from ..sources.raw import read_raw
 
 
@@ -99,3 +99,285 @@ def new_vs_returning(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
     return customers.cohort_retention(model(spark, raw_dir).fact_orders)
+
+
+# Extensions over customers and revenue -----------------------------------------
+
+def churn_rate_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return insights.churn_rate_summary(customers.customer_behavior(m.fact_orders, m.fact_order_items))
+
+
+def repeat_purchase_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return insights.repeat_purchase_rate(m.fact_orders, m.fact_order_items, m.dim_product)
+
+
+def top_customers_by_value(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return insights.top_customers_by_value(customers.customer_behavior(m.fact_orders, m.fact_order_items))
+
+
+def kpi_grouping_sets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return insights.kpi_grouping_sets(m.fact_orders, m.fact_order_items, m.dim_product, m.dim_customer)
+
+
+def revenue_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    fo, fi = m.fact_orders, m.fact_order_items
+    views = {
+        "executive_metrics": sales.executive_metrics(fo, fi),
+        "product_performance": products.product_performance(fo, fi, m.dim_product),
+        "category_performance": products.category_performance(fo, fi, m.dim_product),
+        "seller_performance": products.seller_performance(fo, fi, m.raw.sellers),
+    }
+    return insights.revenue_reconciliation(views, fo, fi)
+
+
+def rfm_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return insights.rfm_segments(m.fact_orders, m.fact_order_items)
+
+
+def churn_probability(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return churn.churn_probability(m.fact_orders, m.fact_order_items, m.raw.payments, m.raw.reviews)
+
+
+# Raw-layer checks ----------------------------------------------------------------
+
+def row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return quality.row_counts(m.raw, m)
+
+
+def key_uniqueness(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.key_uniqueness(read_raw(spark, raw_dir))
+
+
+def required_nulls(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.required_nulls(read_raw(spark, raw_dir))
+
+
+def orphan_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.orphan_rows(read_raw(spark, raw_dir))
+
+
+def childless_parents(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.childless_parents(read_raw(spark, raw_dir))
+
+
+def childless_by_status(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.childless_by_status(read_raw(spark, raw_dir))
+
+
+def childless_detail(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.childless_detail(read_raw(spark, raw_dir))
+
+
+def order_child_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.order_child_counts(read_raw(spark, raw_dir))
+
+
+def payment_sequence_gaps(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.payment_sequence_gaps(read_raw(spark, raw_dir).payments)
+
+
+def domain_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.domain_checks(read_raw(spark, raw_dir))
+
+
+def coordinate_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.coordinate_checks(read_raw(spark, raw_dir).geolocation)
+
+
+def timeline_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.timeline_checks(read_raw(spark, raw_dir))
+
+
+def status_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.status_distribution(read_raw(spark, raw_dir).orders)
+
+
+def shared_review_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.shared_review_ids(read_raw(spark, raw_dir).reviews)
+
+
+def review_conflicts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.review_conflicts(read_raw(spark, raw_dir).reviews)
+
+
+def geolocation_duplicates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.geolocation_duplicates(read_raw(spark, raw_dir).geolocation)
+
+
+def blank_translation_labels(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.blank_translation_labels(read_raw(spark, raw_dir).category_translation)
+
+
+def untranslated_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = read_raw(spark, raw_dir)
+    return quality.untranslated_categories(raw.products, raw.category_translation)
+
+
+def top_repeated_identities(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.top_repeated_identities(read_raw(spark, raw_dir).customers)
+
+
+def identity_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.identity_summary(read_raw(spark, raw_dir).customers)
+
+
+def completeness_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.completeness_profile(read_raw(spark, raw_dir))
+
+
+def raw_validation_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.raw_validation_summary(read_raw(spark, raw_dir))
+
+
+def constraint_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.constraint_gate(read_raw(spark, raw_dir))
+
+
+# Analytics-layer checks ------------------------------------------------------------
+
+def multi_payment_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.multi_payment_orders(model(spark, raw_dir).fact_payments)
+
+
+def flag_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.flag_reconciliation(model(spark, raw_dir))
+
+
+def flag_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.flag_distribution(model(spark, raw_dir))
+
+
+# Profiling -----------------------------------------------------------------------
+
+def table_overview(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.table_overview(read_raw(spark, raw_dir).by_name())
+
+
+def preview_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.preview_rows(read_raw(spark, raw_dir).orders, "order_id", 5)
+
+
+def column_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.column_profile(read_raw(spark, raw_dir).by_name())
+
+
+def approx_column_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.approx_column_profile(read_raw(spark, raw_dir).by_name())
+
+
+def describe_numeric(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.describe_numeric(read_raw(spark, raw_dir).by_name())
+
+
+def describe_categorical(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.describe_categorical(read_raw(spark, raw_dir).by_name())
+
+
+def duplicate_row_count(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.duplicate_row_count(read_raw(spark, raw_dir).by_name(), profiling.raw_keys())
+
+
+def fanout_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = read_raw(spark, raw_dir)
+    return profiling.fanout_distribution(raw.customers, raw.reviews)
+
+
+def temporal_coverage(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = read_raw(spark, raw_dir)
+    return profiling.order_review_coverage(raw.orders, raw.reviews)
+
+
+def missing_delivery_by_status(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.missing_delivery_by_status(read_raw(spark, raw_dir).orders)
+
+
+def shared_review_sample(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.shared_review_sample(read_raw(spark, raw_dir).reviews)
+
+
+def shared_review_consistency(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = read_raw(spark, raw_dir)
+    return profiling.shared_review_consistency(raw.reviews, raw.orders, raw.customers)
+
+
+def relationship_cardinality(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return profiling.relationship_cardinality(read_raw(spark, raw_dir).by_name())
+
+
+# Anomaly and payment assessment ------------------------------------------------------
+
+def timeline_rule_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return assessment.timeline_rule_summary(read_raw(spark, raw_dir).orders)
+
+
+def anomalous_order_count(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return assessment.anomalous_order_count(read_raw(spark, raw_dir).orders)
+
+
+def rules_violated_histogram(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return assessment.rules_violated_histogram(read_raw(spark, raw_dir).orders)
+
+
+def anomaly_severity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return assessment.anomaly_severity(read_raw(spark, raw_dir).orders)
+
+
+def anomalies_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return assessment.anomalies_by_month(read_raw(spark, raw_dir).orders)
+
+
+def anomalies_by_status(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return assessment.anomalies_by_status(read_raw(spark, raw_dir).orders)
+
+
+def anomaly_payment_impact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = read_raw(spark, raw_dir)
+    return assessment.anomaly_payment_impact(raw.orders, raw.payments)
+
+
+def delivery_time_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return assessment.delivery_time_comparison(read_raw(spark, raw_dir).orders)
+
+
+def approx_delivery_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return assessment.approx_delivery_quantiles(read_raw(spark, raw_dir).orders)
+
+
+def payment_validity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return assessment.payment_validity(read_raw(spark, raw_dir).payments)
+
+
+def invalid_payment_breakdown(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = read_raw(spark, raw_dir)
+    return assessment.invalid_payment_breakdown(raw.payments, raw.orders)
+
+
+def invalid_payment_detail(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = read_raw(spark, raw_dir)
+    return assessment.invalid_payment_detail(raw.payments, raw.orders)
+
+
+def split_payment_histogram(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return assessment.split_payment_histogram(read_raw(spark, raw_dir).payments)
+
+
+def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = read_raw(spark, raw_dir)
+    return assessment.payment_reconciliation(raw.payments, raw.order_items, raw.orders)
+
+
+def installment_anomalies(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = read_raw(spark, raw_dir)
+    return assessment.installment_anomalies(raw.payments, raw.orders)
+
+
+def followup_payment_pattern(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return assessment.followup_payment_pattern(read_raw(spark, raw_dir).payments)
