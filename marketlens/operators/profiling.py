@@ -102,7 +102,8 @@ def describe_numeric(tables: Mapping[str, DataFrame]) -> DataFrame:
         aggs = []
         for i, c in enumerate(cols):
             v = F.col(c)
-            aggs += [F.count(v).alias(f"_n{i}"), F.avg(v).alias(f"_mean{i}"),
+            aggs += [F.count(v).alias(f"_n{i}"),
+                     F.try_divide(F.sum(v).cast("double"), F.count(v).cast("double")).alias(f"_mean{i}"),
                      F.stddev_samp(v.cast("double")).alias(f"_std{i}"),
                      F.min(v).alias(f"_min{i}"), F.max(v).alias(f"_max{i}")]
         row = df.agg(*aggs)
