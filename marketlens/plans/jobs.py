@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import assessment, churn, customers, etl, insights, products, profiling, quality, sales
+from ..runtime import work_dir
 from ..sources.raw import read_raw
+from . import layers, reports
 
 
 def model(spark: SparkSession, raw_dir: str) -> etl.AnalyticsModel:
@@ -381,3 +383,34 @@ def installment_anomalies(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def followup_payment_pattern(spark: SparkSession, raw_dir: str) -> DataFrame:
     return assessment.followup_payment_pattern(read_raw(spark, raw_dir).payments)
+
+
+# Layers ----------------------------------------------------------------------------
+
+def raw_layer_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load the sources under ``raw_dir`` into a raw layer kept under the checkpoint folder."""
+    return layers.raw_layer_load(spark, raw_dir, work_dir(spark, "warehouse", raw_dir))
+
+
+def analytics_layer_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rebuild and publish the analytics layer from the raw tables under ``raw_dir``."""
+    return layers.analytics_layer_refresh(spark, read_raw(spark, raw_dir), work_dir(spark, "warehouse", raw_dir))
+
+
+def analytics_validation_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Post-build checks of the analytics layer as it is built from ``raw_dir``."""
+    return quality.analytics_validation_report(model(spark, raw_dir).tables())
+
+
+def layer_catalog(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return layers.layer_catalog(spark, raw_dir, work_dir(spark, "warehouse", raw_dir))
+
+
+# End-to-end reports ------------------------------------------------------------------
+
+def data_profiling_run(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.data_profiling_run(read_raw(spark, raw_dir))
+
+
+def dataset_assessment_run(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return reports.dataset_assessment_run(read_raw(spark, raw_dir))
