@@ -25,7 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 128
+from ..runtime import materialize, parallelism
+
 _SKETCH_ACCURACY = 10_000
 
 
@@ -38,13 +39,46 @@ def _bucket_of(value: Column, bounds: Column) -> Column:
     return F.size(F.filter(bounds, lambda b: b < value))
 
 
-def desc_rank(df: DataFrame, value: str, out: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def desc_rank(df: DataFrame, value: str, out: str, buckets: int | None = None) -> DataFrame:
     """Add ``out`` = 1 + number of rows with a strictly greater ``value``.
 
     NULL counts as the greatest value and ties share a rank, leaving gaps:
     the same numbers as ``rank() over (order by value desc nulls first)``,
     without moving all rows into one partition.
     """
+    return desc_ranks(df, {value: out}, buckets)
+
+
+# Inputs with at most this many rows are ranked by one window task; the row
+# count is read from the materialized input before the plan is chosen.
+SINGLE_TASK_RANK_LIMIT = 1_000_000
+
+
+def desc_ranks(df: DataFrame, ranks: dict[str, str], buckets: int | None = None,
+               single_task_limit: int = SINGLE_TASK_RANK_LIMIT) -> DataFrame:
+    """``desc_rank`` for several value columns at once (value column → rank column).
+
+    The input is read several times per rank (value counts, bucket bounds,
+    join back), so it is materialized once first. Its row count then picks
+    the plan: within ``single_task_limit`` rows a plain window ranks them in
+    one task, whose work that count bounds; beyond it the bucketed plan
+    spreads the sort over ``buckets`` tasks (default: the shuffle
+    parallelism).
+    """
+    buckets = buckets or parallelism(df.sparkSession)
+    df = materialize(df)
+    if df.count() <= single_task_limit:
+        return df.select("*", *[F.rank().over(Window.orderBy(F.col(v).desc_nulls_first())).cast("int").alias(name)
+                                for v, name in ranks.items()])
+    out = df
+    for value, name in ranks.items():
+        out = out.join(_value_ranks(df, value, name, buckets),
+                       out[value].eqNullSafe(F.col("_rank_value")), "inner").drop("_rank_value")
+    return out
+
+
+def _value_ranks(df: DataFrame, value: str, out: str, buckets: int) -> DataFrame:
+    """One row per distinct value (NULL included) with its rank."""
     v = F.col(value)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     bounds = (counts.where(v.isNotNull())
@@ -65,10 +99,14 @@ def desc_rank(df: DataFrame, value: str, out: str, buckets: int = DEFAULT_BUCKET
         F.coalesce(F.sum("_bn").over(Window.orderBy(F.col("_b").desc())
                                      .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).select("_b", "_off")
-    ranks = (keyed.join(F.broadcast(offsets), "_b")
-             .select(v.alias("_rank_value"), (F.lit(1) + F.col("_off") + F.col("_ahead")).cast("int").alias(out)))
-    joined = df.join(ranks, df[value].eqNullSafe(ranks["_rank_value"]), "inner")
-    return joined.drop("_rank_value")
+    return keyed.join(F.broadcast(offsets), "_b") \
+        .select(v.alias("_rank_value"), (F.lit(1) + F.col("_off") + F.col("_ahead")).cast("int").alias(out))
+
+
+# Groups with at most this many distinct values (by a HyperLogLog estimate
+# with margin) are summarised by Spark's exact in-memory percentile; larger
+# groups use the distributed plan.
+IN_MEMORY_DISTINCT_LIMIT = 1_000_000
 
 
 def exact_quantiles(
@@ -77,7 +115,8 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     names: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
+    in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group, with linear interpolation.
 
@@ -86,14 +125,44 @@ def exact_quantiles(
     of pandas and of the SQL ``percentile`` function). Returns one row per
     group with a non-NULL value: the group columns, ``_count`` and one column
     per name.
+
+    A cheap HyperLogLog pass first estimates each group's distinct values.
+    When every group is within ``in_memory_limit``, the built-in exact
+    ``percentile`` aggregate is used, whose per-group map is then bounded;
+    otherwise the distributed bucketed plan below runs.
+    """
+    vals = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    widest = vals.groupBy(*groups).agg(F.approx_count_distinct("_v", 0.02).alias("_d")) \
+        .agg(F.max("_d")).first()[0]
+    if widest is None or widest * 1.1 <= in_memory_limit:
+        q = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("_count"),
+                                      F.percentile("_v", list(probs)).alias("_q"))
+        return q.select(*groups, "_count", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    return distributed_quantiles(df, groups, value, probs, names, buckets)
+
+
+def distributed_quantiles(
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    probs: Sequence[float],
+    names: Sequence[str],
+    buckets: int | None = None,
+) -> DataFrame:
+    """Exact quantiles without holding any group's values in one task.
+
+    Same result as ``exact_quantiles``. The per-value counts feed three
+    steps, so they are materialized once. ``buckets`` defaults to the
+    shuffle parallelism.
     """
+    buckets = buckets or parallelism(df.sparkSession)
     g = list(groups)
     single = not g
     if single:
         df, g = df.withColumn("_all", F.lit(0)), ["_all"]
     v = F.col(value)
     vals = df.select(*g, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    counts = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    counts = materialize(vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_n")))
     bounds = counts.groupBy(*g).agg(
         F.percentile_approx("_v", _bucket_probs(buckets), _SKETCH_ACCURACY).alias("_bounds"),
         F.sum("_n").alias("_count"),

@@ -83,7 +83,7 @@ def new_vs_returning(orders: DataFrame) -> DataFrame:
         F.col("total_active_customers").cast("long").alias("total_active_customers"),
         count_pct("new_customers", "total_active_customers").alias("new_customer_pct"),
         count_pct("returning_customers", "total_active_customers").alias("returning_customer_pct"),
-    ).orderBy("month_start")
+    )
 
 
 def month_offset(later: str, earlier: str) -> Column:
@@ -106,4 +106,4 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
         size.cast("long").alias("cohort_customers"),
         F.col("retained_customers").cast("long").alias("retained_customers"),
         count_pct("retained_customers", size).alias("retention_rate_pct"),
-    ).orderBy("cohort_month", "months_since_first_purchase")
+    )

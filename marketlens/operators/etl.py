@@ -82,13 +82,17 @@ def fact_order_items(items: DataFrame, orders_fact: DataFrame, products: DataFra
                      sellers: DataFrame) -> DataFrame:
     """Distinct item rows whose order is a fact order and whose product and seller exist.
 
-    The semi join with the orders shuffles items by order_id; the distinct
-    that follows reuses that partitioning, so removing repeats costs no
-    extra exchange.
+    Items are hash-partitioned by order_id once. The semi join with the
+    orders, the removal of exact repeats and every later per-order aggregate
+    or join on order_id reuse that partitioning, so none of them adds an
+    exchange of the item rows. The product and seller checks are semi joins
+    too; the planner broadcasts those sides while their size allows and
+    shuffles them otherwise, with adaptive execution splitting a hot product.
     """
     kept = (items
             .join(products.select("product_id"), "product_id", "left_semi")
             .join(sellers.select("seller_id"), "seller_id", "left_semi")
+            .repartition("order_id")
             .join(orders_fact.select("order_id"), "order_id", "left_semi"))
     return kept.select(*FACT_ORDER_ITEMS.columns).distinct()
 

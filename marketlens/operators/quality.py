@@ -264,7 +264,7 @@ def status_distribution(orders: DataFrame) -> DataFrame:
     return per_status.select(
         "order_status", F.col("order_count").cast("long").alias("order_count"),
         count_pct(F.col("order_count"), total).alias("percentage"),
-    ).orderBy(F.desc("order_count"), "order_status")
+    )
 
 
 # Reviews ------------------------------------------------------------------------

@@ -59,7 +59,7 @@ def executive_metrics(orders: DataFrame, items: DataFrame) -> DataFrame:
         F.col("gross_orders").cast("long").alias("gross_orders"),
         F.col("net_orders").cast("long").alias("net_orders"),
         F.coalesce(ratio("net_revenue", "net_orders"), F.lit(0.0)).alias("aov"),
-    ).orderBy("month_start")
+    )
 
 
 def sales_growth(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def sales_growth(orders: DataFrame, items: DataFrame) -> DataFrame:
         growth_pct("net_revenue", "py_rev").alias("yoy_revenue_growth_pct"),
         F.col("py_orders").cast("long").alias("previous_year_orders"),
         growth_pct("net_orders", "py_orders").alias("yoy_orders_growth_pct"),
-    ).orderBy("month_start")
+    )
 
 
 def monthly_status_mix(orders: DataFrame) -> DataFrame:
@@ -108,4 +108,4 @@ def monthly_status_mix(orders: DataFrame) -> DataFrame:
     return cells.select(
         "month_start", "order_status", F.col("order_count").cast("long").alias("order_count"),
         count_pct(F.col("order_count"), month_total).alias("pct_of_month_total"),
-    ).orderBy("month_start", F.desc("order_count"), "order_status")
+    )

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 
@@ -57,3 +58,26 @@ def work_dir(spark: SparkSession, purpose: str, source: str) -> str:
     """
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/marketlens/{purpose}/{tag}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where a plan reads the same intermediate result several times (for
+    example a per-product table that is ranked twice): the files land in the
+    shared checkpoint folder, so a lost executor does not force the whole
+    lineage to be recomputed.
+    """
+    checkpoint_root(df.sparkSession)
+    # Writing a reliable checkpoint runs the plan a second time unless its
+    # rows are kept; persist them for the duration of the write.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
+
+
+def parallelism(spark: SparkSession) -> int:
+    """The session's shuffle parallelism, used to size bucketed plans."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
