@@ -142,11 +142,34 @@ def rfm_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
     return insights.rfm_segments(m.fact_orders, m.fact_order_items)
 
 
+def segment_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return insights.segment_distribution(insights.rfm_segments(m.fact_orders, m.fact_order_items))
+
+
 def churn_probability(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = model(spark, raw_dir)
     return churn.churn_probability(m.fact_orders, m.fact_order_items, m.raw.payments, m.raw.reviews)
 
 
+def churn_characteristics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return churn.churn_characteristics(m.fact_orders, m.fact_order_items, m.raw.payments, m.raw.reviews)
+
+
+def churn_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    fitted, data = churn.trained_churn_model(m.fact_orders, m.fact_order_items, m.raw.payments, m.raw.reviews)
+    return churn.churn_drivers(fitted, data)
+
+
+def high_risk_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    args = (m.fact_orders, m.fact_order_items, m.raw.payments, m.raw.reviews)
+    fitted, _ = churn.trained_churn_model(*args)
+    return churn.high_risk_customers(churn.current_churn_scores(fitted, *args))
+
+
 # Raw-layer checks ----------------------------------------------------------------
 
 def row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:

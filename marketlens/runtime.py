@@ -38,13 +38,21 @@ def build_session(master: str | None = None, app_name: str = "marketlens",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a fresh temporary one if unset."""
+    """The shared checkpoint folder of the session.
+
+    On a cluster the folder must be configured (``spark.checkpoint.dir``):
+    a machine-local folder would be invisible to the other executors and lost
+    with its machine, so its absence is an error there. Only a local-mode
+    session without one gets a fresh temporary folder.
+    """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="marketlens-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return local
