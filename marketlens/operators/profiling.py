@@ -19,8 +19,13 @@ from ..functions.stats import exact_quantiles
 from ..schema import ORDER_TIMES, RAW_RELATIONSHIPS, RAW_TABLES, Relationship, sql_type
 from .quality import shared_review_id_keys, union_all
 
-# Maximum relative standard deviation of the approximate distinct counts.
-APPROX_RSD = 0.01
+# log2 of the register count of the distinct-count sketches: 2^14 registers
+# give a relative standard error of about 0.8%.
+HLL_LG_K = 14
+
+# Types the sketch hashes directly; other values are hashed through their
+# text form, which is one-to-one for dates, timestamps and decimals.
+_SKETCH_TYPES = (T.IntegerType, T.LongType, T.StringType, T.BinaryType)
 
 
 def table_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -38,13 +43,27 @@ def preview_rows(df: DataFrame, key: str | Sequence[str], n: int = 5) -> DataFra
     return df.orderBy(*[F.asc(k) for k in keys]).limit(n)
 
 
+def approx_distinct(df: DataFrame, c: str) -> "F.Column":
+    """Estimated distinct non-NULL values of a column, from a HyperLogLog sketch.
+
+    The sketch is one fixed-size binary buffer per task, merged across tasks,
+    so the cost stays a single pass whatever the number of distinct values.
+    (The built-in ``approx_count_distinct`` keeps its registers as separate
+    buffer fields, and at this precision compiling the aggregate for a wide
+    table costs more than the scan.)
+    """
+    field = df.schema[c]
+    v = F.col(c) if isinstance(field.dataType, _SKETCH_TYPES) else F.col(c).cast("string")
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(v, HLL_LG_K)), F.lit(0))
+
+
 def _column_profile(name: str, df: DataFrame, approx: bool) -> DataFrame:
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
         aggs.append(F.count(c).alias(f"_nn{i}"))
         if approx:
-            aggs.append(F.approx_count_distinct(c, APPROX_RSD).alias(f"_d{i}"))
+            aggs.append(approx_distinct(df, c).alias(f"_d{i}"))
         else:
             aggs.append(F.count_distinct(c).alias(f"_d{i}"))
     row = df.agg(*aggs)
@@ -69,7 +88,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def approx_column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """As ``column_profile`` but with HyperLogLog++ distinct counts (about 1% error)."""
+    """As ``column_profile`` but with HyperLogLog distinct counts (about 1% error)."""
     return union_all([_column_profile(n, df, approx=True) for n, df in tables.items()])
 
 

@@ -35,10 +35,12 @@ def test_rfm_scores_every_buying_customer_once(spark, sf001):
     assert pdf["r_score"].is_monotonic_decreasing
 
 
-def test_approx_distinct_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("snapshot", ["sf001", "odd"])
+def test_approx_distinct_within_five_percent(spark, snapshot, request):
+    data = request.getfixturevalue(snapshot)
     exact = {(r["table_name"], r["column_name"]): r["distinct_count"]
-             for r in jobs.column_profile(spark, sf001).collect()}
-    approx = {(r["table_name"], r["column_name"]): r for r in jobs.approx_column_profile(spark, sf001).collect()}
+             for r in jobs.column_profile(spark, data).collect()}
+    approx = {(r["table_name"], r["column_name"]): r for r in jobs.approx_column_profile(spark, data).collect()}
     assert exact.keys() == approx.keys()
     for k, n in exact.items():
         est = approx[k]["approx_distinct_count"]
