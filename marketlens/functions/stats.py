@@ -55,7 +55,7 @@ SINGLE_TASK_RANK_LIMIT = 1_000_000
 
 
 def desc_ranks(df: DataFrame, ranks: dict[str, str], buckets: int | None = None,
-               single_task_limit: int = SINGLE_TASK_RANK_LIMIT) -> DataFrame:
+               single_task_limit: int | None = None) -> DataFrame:
     """``desc_rank`` for several value columns at once (value column → rank column).
 
     The input is read several times per rank (value counts, bucket bounds,
@@ -63,9 +63,11 @@ def desc_ranks(df: DataFrame, ranks: dict[str, str], buckets: int | None = None,
     the plan: within ``single_task_limit`` rows a plain window ranks them in
     one task, whose work that count bounds; beyond it the bucketed plan
     spreads the sort over ``buckets`` tasks (default: the shuffle
-    parallelism).
+    parallelism). ``single_task_limit`` defaults to ``SINGLE_TASK_RANK_LIMIT``.
     """
     buckets = buckets or parallelism(df.sparkSession)
+    if single_task_limit is None:
+        single_task_limit = SINGLE_TASK_RANK_LIMIT
     df = materialize(df)
     if df.count() <= single_task_limit:
         return df.select("*", *[F.rank().over(Window.orderBy(F.col(v).desc_nulls_first())).cast("int").alias(name)
@@ -77,6 +79,22 @@ def desc_ranks(df: DataFrame, ranks: dict[str, str], buckets: int | None = None,
     return out
 
 
+def bucket_offsets(totals: DataFrame) -> DataFrame:
+    """``_b``, ``_off``: rows of all buckets ranked ahead (a higher ``_b``) of each bucket.
+
+    ``totals`` holds one row per bucket (``_b``, ``_bn``), at most buckets + 1
+    rows. They are gathered into one array by a global aggregate and the
+    running sums are taken inside it, so the bound on the size is explicit and
+    no window moves rows into a single partition.
+    """
+    gathered = totals.agg(F.collect_list(F.struct("_b", "_bn")).alias("_all"))
+    per_bucket = F.transform(F.col("_all"), lambda x: F.struct(
+        x["_b"].alias("_b"),
+        F.aggregate(F.filter(F.col("_all"), lambda y: y["_b"] > x["_b"]),
+                    F.lit(0).cast("long"), lambda acc, y: acc + y["_bn"]).alias("_off")))
+    return gathered.select(F.inline(per_bucket))
+
+
 def _value_ranks(df: DataFrame, value: str, out: str, buckets: int) -> DataFrame:
     """One row per distinct value (NULL included) with its rank."""
     v = F.col(value)
@@ -94,11 +112,7 @@ def _value_ranks(df: DataFrame, value: str, out: str, buckets: int) -> DataFrame
     keyed = keyed.withColumn("_ahead", F.coalesce(F.sum("_n").over(ahead_in_bucket), F.lit(0)))
     # One row per bucket: at most buckets + 1 rows, so broadcasting it is safe.
     totals = keyed.groupBy("_b").agg(F.sum("_n").alias("_bn"))
-    offsets = totals.withColumn(
-        "_off",
-        F.coalesce(F.sum("_bn").over(Window.orderBy(F.col("_b").desc())
-                                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_b", "_off")
+    offsets = bucket_offsets(totals)
     return keyed.join(F.broadcast(offsets), "_b") \
         .select(v.alias("_rank_value"), (F.lit(1) + F.col("_off") + F.col("_ahead")).cast("int").alias(out))
 
