@@ -163,6 +163,16 @@ def churn_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return churn.churn_drivers(fitted, data)
 
 
+def customer_detail(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    args = (m.fact_orders, m.fact_order_items, m.raw.payments, m.raw.reviews)
+    fitted, _ = churn.trained_churn_model(*args)
+    return insights.customer_detail(
+        m.dim_customer, customers.customer_behavior(m.fact_orders, m.fact_order_items),
+        insights.rfm_segments(m.fact_orders, m.fact_order_items),
+        churn.current_churn_scores(fitted, *args))
+
+
 def high_risk_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = model(spark, raw_dir)
     args = (m.fact_orders, m.fact_order_items, m.raw.payments, m.raw.reviews)

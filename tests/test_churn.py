@@ -81,3 +81,28 @@ def test_characteristics_counts_cover_the_population(spark, facts):
     assert got.loc["orders_before", "returning_customers"] == labelled.get(0, 0)
     # The cutoff population only holds people who bought on or before it.
     assert (got.loc["orders_before", ["churned_mean", "returning_mean"]] >= 1).all()
+
+
+def test_customer_detail_is_the_join_of_its_parts(spark, facts, sf001):
+    m = jobs.model(spark, sf001)
+    fitted, _ = churn.trained_churn_model(*facts)
+    scores = churn.current_churn_scores(fitted, *facts).toPandas()
+    behavior = jobs.customer_behavior(spark, sf001).toPandas()
+    rfm = jobs.rfm_segments(spark, sf001).toPandas()
+    dim = m.dim_customer.toPandas()
+    got = insights.customer_detail(
+        spark.createDataFrame(dim), spark.createDataFrame(behavior), spark.createDataFrame(rfm),
+        spark.createDataFrame(scores)).toPandas().set_index("customer_unique_id").sort_index()
+    # Brute force: the same left joins in pandas.
+    want = dim.merge(behavior, on="customer_unique_id", how="left") \
+        .merge(rfm[["customer_unique_id", "segment", "r_score"]], on="customer_unique_id", how="left") \
+        .merge(scores[["customer_unique_id", "churn_probability"]], on="customer_unique_id", how="left") \
+        .set_index("customer_unique_id").sort_index()
+    assert list(got.index) == list(want.index)
+    assert got.index.is_unique
+    assert got["total_orders"].fillna(-1).tolist() == want["total_orders"].fillna(-1).tolist()
+    assert got["segment"].fillna("").tolist() == want["segment"].fillna("").tolist()
+    assert got["churn_probability"].fillna(-1).tolist() == pytest.approx(want["churn_probability"].fillna(-1).tolist())
+    # People who never bought keep their address and have no history.
+    never = got[got["total_orders"].isna()]
+    assert never["segment"].isna().all()
