@@ -21,12 +21,13 @@ import datetime as dt
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import etl, quality
 from ..schema import ANALYTICS_TABLES, RAW_TABLES, TableSpec, sql_type
+from ..runtime import materialize
 from ..sources.csv import load_csv
 from ..sources.raw import RawTables, read_table, table_path
 
@@ -88,25 +89,28 @@ def classify_raw(df: DataFrame, spec: TableSpec) -> DataFrame:
     Returns the source columns plus ``_copies`` (how many identical input
     rows) and ``_rule`` (NULL when accepted, else the rule broken). Rows that
     share a key but differ elsewhere are all rejected as 'key_conflict'.
-    The input is shuffled once by key; the distinct and the per-key window
-    both reuse that partitioning.
+
+    Exact copies collapse in the map-side partial aggregate, before any
+    shuffle, so a row repeated a million times costs one row per task. The
+    number of distinct rows per key is a grouped count joined back on the
+    key: one row per key, and a key held by very many distinct rows is split
+    by adaptive skew-join handling instead of being sorted in one task.
     """
     cols = spec.columns
     tagged = df.select(*cols).withColumn("_row_rule", _row_rule(spec))
-    if spec.key:
-        tagged = tagged.repartition(*[F.col(k) for k in spec.key])
     distinct = tagged.groupBy(*cols, "_row_rule").agg(F.count(F.lit(1)).alias("_copies"))
     if not spec.key:
         return distinct.withColumnRenamed("_row_rule", "_rule")
-    variants = F.count(F.lit(1)).over(Window.partitionBy(*spec.key))
-    flagged = distinct.withColumn("_variants", F.when(F.col("_row_rule").isNull(), variants))
-    rule = F.coalesce(F.col("_row_rule"), F.when(F.col("_variants") > 1, F.lit("key_conflict")))
+    per_key = distinct.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_variants"))
+    flagged = distinct.join(per_key, list(spec.key), "left")
+    conflict = F.col("_row_rule").isNull() & F.coalesce(F.col("_variants") > 1, F.lit(False))
+    rule = F.coalesce(F.col("_row_rule"), F.when(conflict, F.lit("key_conflict")))
     return flagged.select(*cols, "_copies", rule.alias("_rule"))
 
 
 def load_raw_table(spark: SparkSession, source: DataFrame, spec: TableSpec, store: LayerStore) -> DataFrame:
     """Quarantine, gate and replace one raw table; return its one-row load report."""
-    classified = classify_raw(source, spec).checkpoint()
+    classified = materialize(classify_raw(source, spec))
     accepted = classified.where(F.col("_rule").isNull())
     if spec.key:
         rows = accepted.select(*spec.columns)
