@@ -7,7 +7,10 @@
   known products and sellers.
 * Items meet their order in a stream-stream inner join without watermark:
   whichever side arrives first waits in state, so an item may come before or
-  after its order and nothing is dropped for lateness.
+  after its order and nothing is dropped for lateness. The price is state
+  that grows with the number of orders and items ever seen; it lives in the
+  RocksDB state store on local disk, is partitioned by order id across the
+  shuffle partitions, and is checkpointed incrementally.
 * Every micro-batch yields deltas: one per new fact order (order counts) and
   one per newly joined item (revenue). ``foreachBatch`` adds them to the
   previous snapshot of the month table and writes the result as the snapshot
@@ -66,6 +69,18 @@ def _batch_totals(deltas: DataFrame) -> DataFrame:
 
 
 def _previous_snapshot(spark: SparkSession, results_dir: str, batch_id: int) -> DataFrame | None:
+    """The snapshot the batch builds on.
+
+    Batch ids are consecutive across restarts and a batch commits only after
+    writing its snapshot, so the previous one is normally ``batch_id - 1``,
+    read directly: the cost stays the same however many batches have run.
+    Only if that folder is missing is the whole results folder searched.
+    """
+    if batch_id > 0:
+        try:
+            return spark.read.parquet(f"{results_dir}/batch={batch_id - 1}")
+        except Exception:
+            pass
     try:
         all_batches = spark.read.parquet(results_dir)
     except Exception:
