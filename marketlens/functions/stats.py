@@ -130,7 +130,7 @@ def exact_quantiles(
     probs: Sequence[float],
     names: Sequence[str],
     buckets: int | None = None,
-    in_memory_limit: int = IN_MEMORY_DISTINCT_LIMIT,
+    in_memory_limit: int | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group, with linear interpolation.
 
@@ -141,10 +141,13 @@ def exact_quantiles(
     per name.
 
     A cheap HyperLogLog pass first estimates each group's distinct values.
-    When every group is within ``in_memory_limit``, the built-in exact
+    When every group is within ``in_memory_limit`` (default
+    ``IN_MEMORY_DISTINCT_LIMIT``), the built-in exact
     ``percentile`` aggregate is used, whose per-group map is then bounded;
     otherwise the distributed bucketed plan below runs.
     """
+    if in_memory_limit is None:
+        in_memory_limit = IN_MEMORY_DISTINCT_LIMIT
     vals = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     widest = vals.groupBy(*groups).agg(F.approx_count_distinct("_v", 0.02).alias("_d")) \
         .agg(F.max("_d")).first()[0]

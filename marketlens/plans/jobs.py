@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import assessment, churn, customers, etl, insights, products, profiling, quality, sales
+from ..operators import assessment, churn, customers, delivery, etl, insights, products, profiling, quality, sales
 from ..runtime import work_dir
 from ..sources.raw import read_raw
 from . import layers, reports
@@ -142,6 +142,16 @@ def rfm_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
     return insights.rfm_segments(m.fact_orders, m.fact_order_items)
 
 
+def review_score_by_delivery(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return delivery.review_score_by_delivery(m.fact_orders, m.fact_reviews)
+
+
+def seller_delivery_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return delivery.seller_delivery_performance(m.fact_orders, m.fact_order_items, m.raw.sellers)
+
+
 def segment_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = model(spark, raw_dir)
     return insights.segment_distribution(insights.rfm_segments(m.fact_orders, m.fact_order_items))
