@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import assessment, churn, customers, delivery, etl, insights, products, profiling, quality, sales
+from ..operators import (
+    assessment, churn, customers, delivery, etl, insights, payments, products, profiling, quality, sales,
+)
 from ..runtime import work_dir
 from ..sources.raw import read_raw
 from . import layers, reports
@@ -152,6 +154,11 @@ def seller_delivery_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     return delivery.seller_delivery_performance(m.fact_orders, m.fact_order_items, m.raw.sellers)
 
 
+def payment_mix_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return payments.payment_mix_by_month(m.fact_orders, m.fact_payments)
+
+
 def segment_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = model(spark, raw_dir)
     return insights.segment_distribution(insights.rfm_segments(m.fact_orders, m.fact_order_items))
