@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import (
-    assessment, churn, customers, delivery, etl, insights, payments, products, profiling, quality, sales,
+    assessment, churn, customers, delivery, etl, geolocation, insights, payments, products, profiling, quality,
+    sales,
 )
 from ..runtime import work_dir
 from ..sources.raw import read_raw
@@ -159,6 +160,10 @@ def payment_mix_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     return payments.payment_mix_by_month(m.fact_orders, m.fact_payments)
 
 
+def geolocation_centroids(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return geolocation.geolocation_centroids(read_raw(spark, raw_dir).geolocation)
+
+
 def segment_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = model(spark, raw_dir)
     return insights.segment_distribution(insights.rfm_segments(m.fact_orders, m.fact_order_items))
