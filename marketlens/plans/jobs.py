@@ -164,6 +164,11 @@ def geolocation_centroids(spark: SparkSession, raw_dir: str) -> DataFrame:
     return geolocation.geolocation_centroids(read_raw(spark, raw_dir).geolocation)
 
 
+def cohort_lifetime_value(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return insights.cohort_lifetime_value(m.fact_orders, m.fact_order_items)
+
+
 def segment_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = model(spark, raw_dir)
     return insights.segment_distribution(insights.rfm_segments(m.fact_orders, m.fact_order_items))

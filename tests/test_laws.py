@@ -41,3 +41,12 @@ def test_every_active_customer_has_one_behaviour_row(spark, snapshot):
 def test_revenue_views_agree(spark, snapshot):
     pdf = jobs.revenue_reconciliation(spark, snapshot).toPandas()
     assert pdf["agrees"].all(), pdf
+
+
+def test_cohort_value_uses_the_retention_cohorts(spark, snapshot):
+    value = jobs.cohort_lifetime_value(spark, snapshot).toPandas()
+    cohorts = jobs.cohort_retention(spark, snapshot).toPandas()
+    first = cohorts[cohorts["months_since_first_purchase"] == 0]
+    assert dict(zip(value["cohort_month"], value["cohort_customers"])) == \
+        dict(zip(first["cohort_month"], first["cohort_customers"]))
+    assert (value["months_observed"] >= 1).all()
