@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import simhash
-from .tables import read_table
+from . import ppm, simhash
+from .tables import fold_of, read_table
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class of every document: four-word shingles, at most four differing bits."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model learnt from four of five folds; fold 1 is held out."""
+    docs = read_table(spark, folder, "documents")
+    return ppm.score_texts(docs, fold_of(F.col("doc_id")) != 1) \
+        .select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
