@@ -49,6 +49,16 @@ def _unpack(blob: bytes, kind) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(blob), kind)
 
 
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys as their differences, like bytes together: much smaller once compressed."""
+    return _pack(np.diff(keys, prepend=U64(0)).view(np.uint8).reshape(-1, 8).T)
+
+
+def _unpack_keys(blob: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(_unpack(blob, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    return np.cumsum(steps, dtype=np.uint64)
+
+
 def normal_texts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
     """Texts as the model reads them: words with one space between, then ``END``. Returns bytes and offsets."""
     flat, starts, ends, bounds = words(data, offsets)
@@ -101,7 +111,7 @@ def _pieces(shards: int, size: int):
                     shard = ((k >> U64(8)) & U64(0xFFFF) if kind == _GRAM else k) % U64(shards)
                     for s in np.unique(shard):
                         mine = shard == s
-                        lists.append({"kind": kind, "shard": int(s), "keys": _pack(k[mine]), "times": _pack(n[mine])})
+                        lists.append({"kind": kind, "shard": int(s), "keys": _pack_keys(k[mine]), "times": _pack(n[mine])})
                 row = {"piece": uuid.uuid4().hex, "ids": batch.column(0).slice(a, b - a).to_pylist(),
                        "learns": learns.tolist(), "sizes": _pack(np.diff(at)), "stream": _pack(stream),
                        "tokens": int(np.diff(bounds)[learns].sum() + learns.sum()), "texts": int(learns.sum()),
@@ -166,15 +176,15 @@ def _answers(pairs: np.ndarray):
     """One shard: sums the pieces' counts and answers each piece's list."""
     def run(table: pa.Table) -> pa.Table:
         kind = table.column("kind")[0].as_py()
-        lists = [_unpack(x, np.uint64) for x in table.column("keys").to_pylist()]
+        lists = [_unpack_keys(x) for x in table.column("keys").to_pylist()]
         times = np.concatenate([_unpack(x, np.int64) for x in table.column("times").to_pylist()])
         keys, at = np.unique(np.concatenate(lists), return_inverse=True)
         times = np.bincount(at, times, len(keys))
         values = log_probabilities(keys, times, pairs) if kind == _GRAM else times
         cuts = np.cumsum([len(x) for x in lists])[:-1]
         return pa.table({"piece": table.column("piece"), "kind": table.column("kind"), "keys": table.column("keys"),
-                         "values": pa.array([_pack(v) for v in np.split(values[at], cuts)], pa.binary()),
-                         "known": pa.array([int((times > 0).sum())] + [0] * (len(lists) - 1), pa.int64())})
+                         "values": pa.array([_pack(v.astype(np.float32)) for v in np.split(values[at], cuts)], pa.binary()),
+                         "distinct": pa.array([int((times > 0).sum()) if kind == _WORD else 0] + [0] * (len(lists) - 1), pa.int64())})
     return run
 
 
@@ -183,8 +193,8 @@ def _scores(piece: pa.Table, answers: pa.Table, names: list[str], id_type: pa.Da
     found = {}
     for kind in (_GRAM, _WORD):
         mine = answers.filter(pc.equal(answers.column("kind"), kind))
-        keys = [np.zeros(0, np.uint64)] + [_unpack(x, np.uint64) for x in mine.column("keys").to_pylist()]
-        values = [np.zeros(0)] + [_unpack(x, np.float64) for x in mine.column("values").to_pylist()]
+        keys = [np.zeros(0, np.uint64)] + [_unpack_keys(x) for x in mine.column("keys").to_pylist()]
+        values = [np.zeros(0)] + [_unpack(x, np.float32).astype(float) for x in mine.column("values").to_pylist()]
         keys, values = np.concatenate(keys), np.concatenate(values)
         order = np.argsort(keys)
         found[kind] = keys[order], values[order]
@@ -199,7 +209,8 @@ def _scores(piece: pa.Table, answers: pa.Table, names: list[str], id_type: pa.Da
         text = np.repeat(np.arange(len(sizes)), np.diff(bounds))
         rows.append(pa.table([pa.array(row["ids"], id_type), pa.array(row["learns"]), pa.array(np.diff(bounds)),
                               pa.array(np.bincount(text, times > 0, len(sizes)).astype(np.int64)),
-                              pa.array(np.bincount(text, np.log10(times + 0.5), len(sizes)), pa.float64()), pa.array(score)], names))
+                              pa.array(np.bincount(text, np.log10(times + 0.5), len(sizes)), pa.float64()), pa.array(score),
+                              pa.array([sum(answers.column("distinct").to_pylist())] + [0] * (len(sizes) - 1))], names))
     return pa.concat_tables(rows)
 
 
@@ -224,18 +235,18 @@ def score_texts(docs: DataFrame, learns: Column, key: str = "doc_id", text: str
         lists array<struct<kind: int, shard: long, keys: binary, times: binary>>"""), "packed-texts")
     totals = packed.agg(F.sum("tokens").alias("tokens"), F.sum("texts").alias("texts")).first()
     pairs = np.zeros(65536, np.int64)
-    for row in packed.select(F.inline("pairs")).groupBy("pair").agg(F.sum("n").alias("n")).toLocalIterator():
+    for row in packed.select(F.inline("pairs")).groupBy("pair").agg(F.sum("n").alias("n")).collect():  # at most 65,536
         pairs[row.pair] = row.n
-    answers = saved(packed.select("piece", F.inline("lists")).groupBy("kind", "shard").applyInArrow(
-        _answers(pairs), "piece string, kind int, keys binary, values binary, known long"), "answers")
-    distinct = answers.where(F.col("kind") == _WORD).agg(F.sum("known")).first()[0] or 0
+    answers = packed.select("piece", F.inline("lists")).groupBy("kind", "shard").applyInArrow(
+        _answers(pairs), "piece string, kind int, keys binary, values binary, distinct long")
     tokens, ends = totals.tokens or 0, totals.texts or 0
-    names = ["id", "learnt", "words", "known", "logs", "score"]
+    names = ["id", "learnt", "words", "known", "logs", "score", "distinct"]
     arrow_id = to_arrow_type(source.schema["id"].dataType)
-    scored = packed.select("piece", "ids", "learns", "sizes", "stream").groupBy("piece").cogroup(
+    scored = saved(packed.select("piece", "ids", "learns", "sizes", "stream").groupBy("piece").cogroup(
         answers.groupBy("piece")).applyInArrow(
         lambda a, b: _scores(a, b, names, arrow_id),
-        f"id {id_type}, learnt boolean, words long, known long, logs double, score double")
+        f"id {id_type}, learnt boolean, words long, known long, logs double, score double, distinct long"), "scores")
+    distinct = scored.agg(F.sum("distinct")).first()[0] or 0
     each = float(np.log10(tokens + 0.5 * (distinct + bool(ends) + 1)))
     return scored.select(
         F.col("id").alias(key), "learnt", (F.col("words") + 1).alias("n_tokens"),
