@@ -37,6 +37,7 @@ from .text import U64, pieces, words, xxh64
 
 ORDER = 5
 PIECE = 8 << 20
+_STRETCH = 1 << 19  # bytes worked on at once within a piece
 END = 10  # closes a text; white space never occurs inside a word
 _GRAM, _WORD = 0, 1
 
@@ -87,34 +88,45 @@ def grams(stream: np.ndarray, at: np.ndarray) -> np.ndarray:
     return out
 
 
+def _merged(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys with their counts added up."""
+    keys, at = np.unique(np.concatenate([k for k, _ in counts]), return_inverse=True)
+    return keys, np.bincount(at, np.concatenate([n for _, n in counts]), len(keys)).astype(np.int64)
+
+
 def _counted(keys: np.ndarray, learns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys and how often each occurs in learning texts."""
     taught, times = np.unique(keys[learns], return_counts=True)
-    rest = np.setdiff1d(keys[~learns], taught) if not learns.all() else taught[:0]
-    both = np.concatenate([taught, rest])
-    order = np.argsort(both, kind="stable")
-    return both[order], np.concatenate([times, np.zeros(len(rest), np.int64)])[order]
+    rest = np.unique(keys[~learns])
+    return _merged([(taught, times), (rest, np.zeros(len(rest), np.int64))])
 
 
 def _pieces(shards: int, size: int):
     """Rows of texts → one row a piece: keys, flags, packed text, and its lists by shard."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, data, offsets in pieces(batch.column(1), size):
+            for a, b, _, _ in pieces(batch.column(1), size):
                 learns = np.asarray(batch.column(2).slice(a, b - a).to_pylist(), bool)
-                stream, at, (flat, starts, ends, bounds) = normal_texts(data, offsets)
+                streams, sizes, counts, n_words = [], [], {_GRAM: [], _WORD: []}, 0
+                for c, d, data, offsets in pieces(batch.column(1).slice(a, b - a), _STRETCH):
+                    stream, at, (flat, starts, ends, bounds) = normal_texts(data, offsets)
+                    streams.append(stream)
+                    sizes.append(np.diff(at))
+                    n_words += int(np.diff(bounds)[learns[c:d]].sum())
+                    counts[_GRAM].append(_counted(grams(stream, at), np.repeat(learns[c:d], np.diff(at))))
+                    counts[_WORD].append(_counted(xxh64(flat, starts, ends), np.repeat(learns[c:d], np.diff(bounds))))
                 lists = []
-                keys, times = _counted(grams(stream, at), np.repeat(learns, np.diff(at)))
-                pairs = np.bincount((keys & U64(0xFFFF)).astype(np.int64), times, 65536).astype(np.int64)
-                for kind, (k, n) in ((_GRAM, (keys, times)),
-                                     (_WORD, _counted(xxh64(flat, starts, ends), np.repeat(learns, np.diff(bounds))))):
+                for kind in counts:
+                    k, n = _merged(counts[kind])
+                    if kind == _GRAM:
+                        pairs = np.bincount((k & U64(0xFFFF)).astype(np.int64), n, 65536).astype(np.int64)
                     shard = ((k >> U64(8)) & U64(0xFFFF) if kind == _GRAM else k) % U64(shards)
                     for s in np.unique(shard):
                         mine = shard == s
                         lists.append({"kind": kind, "shard": int(s), "keys": _pack_keys(k[mine]), "times": _pack(n[mine])})
                 row = {"piece": uuid.uuid4().hex, "ids": batch.column(0).slice(a, b - a).to_pylist(),
-                       "learns": learns.tolist(), "sizes": _pack(np.diff(at)), "stream": _pack(stream),
-                       "tokens": int(np.diff(bounds)[learns].sum() + learns.sum()), "texts": int(learns.sum()),
+                       "learns": learns.tolist(), "sizes": _pack(np.concatenate(sizes)), "stream": _pack(np.concatenate(streams)),
+                       "tokens": n_words + int(learns.sum()), "texts": int(learns.sum()),
                        "pairs": [{"pair": int(p), "n": int(pairs[p])} for p in np.flatnonzero(pairs)], "lists": lists}
                 yield pa.RecordBatch.from_pylist([row], schema=pa.schema([
                     ("piece", pa.string()), ("ids", pa.list_(batch.column(0).type)), ("learns", pa.list_(pa.bool_())),
@@ -198,19 +210,26 @@ def _scores(piece: pa.Table, answers: pa.Table, names: list[str], id_type: pa.Da
         keys, values = np.concatenate(keys), np.concatenate(values)
         order = np.argsort(keys)
         found[kind] = keys[order], values[order]
+    distinct = sum(answers.column("distinct").to_pylist())
     for row in piece.to_pylist():
-        stream, sizes = _unpack(row["stream"], np.uint8), _unpack(row["sizes"], np.int64)
-        at = np.concatenate([[0], np.cumsum(sizes)])
-        keys, values = found[_GRAM]
-        score = np.add.reduceat(values[np.searchsorted(keys, grams(stream, at))], at[:-1])
-        flat, starts, ends, bounds = words(stream, at)
-        keys, values = found[_WORD]
-        times = values[np.searchsorted(keys, xxh64(flat, starts, ends))] if len(starts) else np.zeros(0)
-        text = np.repeat(np.arange(len(sizes)), np.diff(bounds))
-        rows.append(pa.table([pa.array(row["ids"], id_type), pa.array(row["learns"]), pa.array(np.diff(bounds)),
-                              pa.array(np.bincount(text, times > 0, len(sizes)).astype(np.int64)),
-                              pa.array(np.bincount(text, np.log10(times + 0.5), len(sizes)), pa.float64()), pa.array(score),
-                              pa.array([sum(answers.column("distinct").to_pylist())] + [0] * (len(sizes) - 1))], names))
+        whole, sizes = _unpack(row["stream"], np.uint8), _unpack(row["sizes"], np.int64)
+        borders = np.concatenate([[0], np.cumsum(sizes)])
+        first = 0
+        while first < len(sizes):
+            last = max(first + 1, int(np.searchsorted(borders, borders[first] + _STRETCH, "right")) - 1)
+            stream, at = whole[borders[first]:borders[last]], borders[first:last + 1] - borders[first]
+            keys, values = found[_GRAM]
+            score = np.add.reduceat(values[np.searchsorted(keys, grams(stream, at))], at[:-1])
+            flat, starts, ends, bounds = words(stream, at)
+            keys, values = found[_WORD]
+            times = values[np.searchsorted(keys, xxh64(flat, starts, ends))] if len(starts) else np.zeros(0)
+            text = np.repeat(np.arange(last - first), np.diff(bounds))
+            total = lambda x: np.bincount(text, x, last - first)
+            rows.append(pa.table([
+                pa.array(row["ids"][first:last], id_type), pa.array(row["learns"][first:last]), pa.array(np.diff(bounds)),
+                pa.array(total(times > 0).astype(np.int64)), pa.array(total(np.log10(times + 0.5)).astype(float)),
+                pa.array(score), pa.array([distinct] + [0] * (last - first - 1))], names))
+            first, distinct = last, 0
     return pa.concat_tables(rows)
 
 
