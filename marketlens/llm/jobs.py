@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import ppm, simhash
+from . import phrases, ppm, simhash
 from .tables import fold_of, read_table
 
 
@@ -20,3 +20,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     return ppm.score_texts(docs, fold_of(F.col("doc_id")) != 1) \
         .select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def phrase_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, compared with an edited copy and with the next document."""
+    return phrases.compare_with_next(read_table(spark, folder, "documents"))
