@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import phrases, ppm, simhash
+from . import bpe, phrases, ppm, simhash, toxicity
 from .tables import fold_of, read_table
 
 
@@ -25,3 +27,22 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document, compared with an edited copy and with the next document."""
     return phrases.compare_with_next(read_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; fold 0 is held out of all learning."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = toxicity.fit(docs, labels.where(fold_of(F.col("doc_id")) != 0))
+    scored = toxicity.with_score(docs, model, keep=["doc_id", "lang"])
+    return scored.select("doc_id", (fold_of(F.col("doc_id")) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"),
+                         model.rejected(F.col("score"), F.col("lang")).alias("rejected"))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of every document and the text they decode to, as digests. TOKENIZER_DIR names the tokenizers' folder."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    decoded = bpe.decode(bpe.encode(read_table(spark, folder, "documents"), path, keep=["doc_id"]), path)
+    return decoded.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("tokens", 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -126,7 +126,7 @@ def xxh64(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 42
 
 
 def add_columns(docs: DataFrame, text: str, fields: str, compute: Callable[[np.ndarray, np.ndarray], Sequence],
-                keep: Sequence[str] | None = None) -> DataFrame:
+                keep: Sequence[str] | None = None, limit: int = PIECE_BYTES) -> DataFrame:
     """``docs`` with columns computed from the bytes of its texts, piece by piece.
 
     ``fields`` is the DDL of the new columns; ``compute(bytes, offsets)`` returns
@@ -143,7 +143,7 @@ def add_columns(docs: DataFrame, text: str, fields: str, compute: Callable[[np.n
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [compute(data, offsets) for _, _, data, offsets in pieces(batch.column(at))]
+            made = [compute(data, offsets) for _, _, data, offsets in pieces(batch.column(at), limit)]
             if made:
                 added = [pa.concat_arrays([pa.array(m[k], kind) for m in made]) for k, kind in enumerate(types)]
                 yield pa.RecordBatch.from_arrays([batch.column(i) for i in range(len(keep))] + added, schema.names)
