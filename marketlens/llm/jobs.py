@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, phrases, ppm, simhash, toxicity
+from . import bpe, phrases, ppm, simhash, toxicity, url_templates, warc
 from .tables import fold_of, read_table
 
 
@@ -46,3 +46,23 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
                           F.sha2("tokens", 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
+             ("allow", "com", "/fr/"), ("block", "com", "/de/")]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on every page's URL, by ``URL_RULES`` or else by its path template."""
+    return url_templates.judge(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives, read them back and describe each capture."""
+    pages, archives = read_table(spark, folder, "pages"), warc.archive_folder(spark)
+    warc.write(warc.captures(pages, "page_id", "url", "html"), archives)
+    response, about = F.col("response"), F.col("metadata.fields")
+    digest = F.when(response["type"] == "revisit", response["payload_digest"]).otherwise(warc.base32_sha1(response["payload"]))
+    return warc.assemble(warc.read(spark, archives)).select(
+        about["id"].cast("long").alias("page_id"), response["fields"]["content-length"].cast("long").alias("payload_bytes"),
+        digest.alias("payload_digest"), response["type"].alias("record_type"), about["refers-to"].cast("long").alias("refers_to"))
