@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, phrases, ppm, simhash, toxicity, url_templates, warc
+from . import bpe, contamination, phrases, ppm, pseudonyms, secrets, simhash, toxicity, url_templates, warc
 from .tables import fold_of, read_table
 
 
@@ -66,3 +66,24 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return warc.assemble(warc.read(spark, archives)).select(
         about["id"].cast("long").alias("page_id"), response["fields"]["content-length"].cast("long").alias("payload_bytes"),
         digest.alias("payload_digest"), response["type"].alias("record_type"), about["refers-to"].cast("long").alias("refers_to"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, exactly or nearly: one row for each document and item."""
+    found = contamination.with_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), keep=["doc_id"])
+    return found.select("doc_id", F.inline("items")).withColumnRenamed("item", "item_id")
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal numbers, dates and addresses replaced by pseudonyms.
+
+    PSEUDONYM_KEY holds the secret key; without it the pseudonyms are stable but anyone can undo them.
+    """
+    key = os.environ.get("PSEUDONYM_KEY", "marketlens")
+    return pseudonyms.pseudonymise(read_table(spark, folder, "documents"), key, keep=["doc_id"])
+
+
+def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every secret in the documents that the forest keeps, with what it was assigned to and its probability."""
+    docs = read_table(spark, folder, "documents")
+    return secrets.fit(docs).secrets(secrets.findings(docs)).withColumnRenamed("id", "doc_id")

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import components, saved
+from .tables import components, saved, unused_name
 from .text import U64, add_columns, words, xxh64
 
 BLOCK = 2048
@@ -163,3 +163,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     least = rooted.groupBy("root").agg(F.min("k").alias("component_id"))
     named = saved(rooted.join(least, "root").select("fp", "component_id"), "components")
     return prints.join(named, "fp").select(F.col("k").alias(key), F.col("fp").alias("fingerprint"), "component_id")
+
+
+def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, distance: int = 4) -> DataFrame:
+    """One row of each near-duplicate class: the one with the smallest key, columns unchanged.
+
+    NULL keys come last. Among equal keys any one row stays.
+    """
+    fp, row = unused_name("fp", docs.columns), unused_name("row", docs.columns)
+    rows = saved(with_fingerprint(docs, fp, text, shingle).withColumn(row, F.monotonically_increasing_id()), "fingerprinted")
+    first = F.min(F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("k"), F.col(row).alias("row")))
+    prints = rows.groupBy(F.col(fp).alias("fp")).agg(first.alias("first"))
+    classes = fingerprint_classes(prints.select("fp"), distance)
+    kept = saved(prints.join(classes, "fp", "left").groupBy(F.coalesce("root", "fp").alias("root"))
+                 .agg(F.min("first").alias("first")).select(F.col("first.row").alias(row)), "kept-rows")
+    return rows.join(kept, row, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
