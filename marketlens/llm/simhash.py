@@ -177,4 +177,5 @@ def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle:
     classes = fingerprint_classes(prints.select("fp"), distance)
     kept = saved(prints.join(classes, "fp", "left").groupBy(F.coalesce("root", "fp").alias("root"))
                  .agg(F.min("first").alias("first")).select(F.col("first.row").alias(row)), "kept-rows")
-    return rows.join(kept, row, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    # The list of kept rows grows with the corpus, so it is merged with the rows at every size, never broadcast.
+    return rows.join(kept.hint("merge"), row, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
