@@ -49,29 +49,15 @@ def desc_rank(df: DataFrame, value: str, out: str, buckets: int | None = None) -
     return desc_ranks(df, {value: out}, buckets)
 
 
-# Inputs with at most this many rows are ranked by one window task; the row
-# count is read from the materialized input before the plan is chosen.
-SINGLE_TASK_RANK_LIMIT = 1_000_000
-
-
-def desc_ranks(df: DataFrame, ranks: dict[str, str], buckets: int | None = None,
-               single_task_limit: int | None = None) -> DataFrame:
+def desc_ranks(df: DataFrame, ranks: dict[str, str], buckets: int | None = None) -> DataFrame:
     """``desc_rank`` for several value columns at once (value column → rank column).
 
     The input is read several times per rank (value counts, bucket bounds,
-    join back), so it is materialized once first. Its row count then picks
-    the plan: within ``single_task_limit`` rows a plain window ranks them in
-    one task, whose work that count bounds; beyond it the bucketed plan
-    spreads the sort over ``buckets`` tasks (default: the shuffle
-    parallelism). ``single_task_limit`` defaults to ``SINGLE_TASK_RANK_LIMIT``.
+    join back), so it is materialized once first. The sort is spread over
+    ``buckets`` tasks (default: the shuffle parallelism).
     """
-    buckets = buckets or parallelism(df.sparkSession)
-    if single_task_limit is None:
-        single_task_limit = SINGLE_TASK_RANK_LIMIT
+    buckets = max(2, buckets or parallelism(df.sparkSession))
     df = materialize(df)
-    if df.count() <= single_task_limit:
-        return df.select("*", *[F.rank().over(Window.orderBy(F.col(v).desc_nulls_first())).cast("int").alias(name)
-                                for v, name in ranks.items()])
     out = df
     for value, name in ranks.items():
         out = out.join(_value_ranks(df, value, name, buckets),
@@ -117,12 +103,6 @@ def _value_ranks(df: DataFrame, value: str, out: str, buckets: int) -> DataFrame
         .select(v.alias("_rank_value"), (F.lit(1) + F.col("_off") + F.col("_ahead")).cast("int").alias(out))
 
 
-# Groups with at most this many distinct values (by a HyperLogLog estimate
-# with margin) are summarised by Spark's exact in-memory percentile; larger
-# groups use the distributed plan.
-IN_MEMORY_DISTINCT_LIMIT = 1_000_000
-
-
 def exact_quantiles(
     df: DataFrame,
     groups: Sequence[str],
@@ -130,49 +110,17 @@ def exact_quantiles(
     probs: Sequence[float],
     names: Sequence[str],
     buckets: int | None = None,
-    in_memory_limit: int | None = None,
 ) -> DataFrame:
-    """Exact quantiles of ``value`` per group, with linear interpolation.
+    """Exact quantiles of ``value`` per group, without holding any group's values in one task.
 
     The quantile q sits at 0-based position q * (n - 1) of the group's sorted
     non-NULL values; between two ranks it is interpolated linearly (the rule
     of pandas and of the SQL ``percentile`` function). Returns one row per
     group with a non-NULL value: the group columns, ``_count`` and one column
-    per name.
-
-    A cheap HyperLogLog pass first estimates each group's distinct values.
-    When every group is within ``in_memory_limit`` (default
-    ``IN_MEMORY_DISTINCT_LIMIT``), the built-in exact
-    ``percentile`` aggregate is used, whose per-group map is then bounded;
-    otherwise the distributed bucketed plan below runs.
-    """
-    if in_memory_limit is None:
-        in_memory_limit = IN_MEMORY_DISTINCT_LIMIT
-    vals = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    widest = vals.groupBy(*groups).agg(F.approx_count_distinct("_v", 0.02).alias("_d")) \
-        .agg(F.max("_d")).first()[0]
-    if widest is None or widest * 1.1 <= in_memory_limit:
-        q = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("_count"),
-                                      F.percentile("_v", list(probs)).alias("_q"))
-        return q.select(*groups, "_count", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-    return distributed_quantiles(df, groups, value, probs, names, buckets)
-
-
-def distributed_quantiles(
-    df: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    names: Sequence[str],
-    buckets: int | None = None,
-) -> DataFrame:
-    """Exact quantiles without holding any group's values in one task.
-
-    Same result as ``exact_quantiles``. The per-value counts feed three
-    steps, so they are materialized once. ``buckets`` defaults to the
-    shuffle parallelism.
+    per name. The per-value counts feed three steps, so they are materialized
+    once. ``buckets`` defaults to the shuffle parallelism.
     """
-    buckets = buckets or parallelism(df.sparkSession)
+    buckets = max(2, buckets or parallelism(df.sparkSession))
     g = list(groups)
     single = not g
     if single:

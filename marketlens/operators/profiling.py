@@ -25,7 +25,7 @@ HLL_LG_K = 14
 
 # Types the sketch hashes directly; other values are hashed through their
 # text form, which is one-to-one for dates, timestamps and decimals.
-_SKETCH_TYPES = (T.IntegerType, T.LongType, T.StringType, T.BinaryType)
+_SKETCH_TYPES = (T.IntegerType, T.LongType)
 
 
 def table_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -53,7 +53,8 @@ def approx_distinct(df: DataFrame, c: str) -> "F.Column":
     table costs more than the scan.)
     """
     field = df.schema[c]
-    v = F.col(c) if isinstance(field.dataType, _SKETCH_TYPES) else F.col(c).cast("string")
+    # The sketch skips empty strings, so texts get a character in front.
+    v = F.col(c) if isinstance(field.dataType, _SKETCH_TYPES) else F.concat(F.lit("="), F.col(c).cast("string"))
     return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(v, HLL_LG_K)), F.lit(0))
 
 
@@ -166,6 +167,11 @@ def describe_categorical(tables: Mapping[str, DataFrame]) -> DataFrame:
             ]))))
     per_value = union_all(longs).groupBy("table_name", "column_name", "value") \
         .agg(F.count(F.lit(1)).alias("_n"))
+    # A column of an empty table has no value rows; this one keeps it in the result.
+    listed = union_all([df.sparkSession.range(1).select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
+                                                        F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("_n"))
+                        for name, df in tables.items() for c in _string_columns(df)])
+    per_value = per_value.unionByName(listed)
     present = F.col("value").isNotNull()
     per_col = per_value.groupBy("table_name", "column_name").agg(
         F.coalesce(F.sum(F.when(present, F.col("_n"))), F.lit(0)).cast("long").alias("count"),

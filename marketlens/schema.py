@@ -174,7 +174,6 @@ RAW_GEOLOCATION = TableSpec(
         ("geolocation_city", STRING),
         ("geolocation_state", STRING),
     ),
-    required=("geolocation_zip_code_prefix",),
     limits={"geolocation_city": NAME_LIMIT, "geolocation_state": STATE_LIMIT},
 )
 

@@ -20,6 +20,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -68,6 +69,20 @@ def _batch_totals(deltas: DataFrame) -> DataFrame:
     )
 
 
+def _written(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The table in ``folder``, or None if there is none yet.
+
+    Any other failure to read it is raised: the batch then fails and is
+    retried, instead of starting over without the earlier totals.
+    """
+    try:
+        return spark.read.parquet(folder)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def _previous_snapshot(spark: SparkSession, results_dir: str, batch_id: int) -> DataFrame | None:
     """The snapshot the batch builds on.
 
@@ -76,14 +91,11 @@ def _previous_snapshot(spark: SparkSession, results_dir: str, batch_id: int) ->
     read directly: the cost stays the same however many batches have run.
     Only if that folder is missing is the whole results folder searched.
     """
-    if batch_id > 0:
-        try:
-            return spark.read.parquet(f"{results_dir}/batch={batch_id - 1}")
-        except Exception:
-            pass
-    try:
-        all_batches = spark.read.parquet(results_dir)
-    except Exception:
+    previous = _written(spark, f"{results_dir}/batch={batch_id - 1}") if batch_id > 0 else None
+    if previous is not None:
+        return previous
+    all_batches = _written(spark, results_dir)
+    if all_batches is None:
         return None
     earlier = all_batches.where(F.col("batch") < batch_id)
     latest = earlier.agg(F.max("batch")).scalar()

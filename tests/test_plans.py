@@ -16,7 +16,6 @@ import re
 
 import pytest
 
-from marketlens.functions import stats
 from marketlens.plans import jobs
 
 # Jobs that write layers or run streams; their plans are checked elsewhere.
@@ -70,9 +69,7 @@ def test_no_python_or_cartesian_nodes(spark, sf0001, name):
 
 
 @pytest.mark.parametrize("name", PER_ENTITY)
-def test_no_single_partition_window_over_entities(spark, sf0001, name, monkeypatch):
-    # Force the bucketed rank plan, as for inputs beyond the single-task bound.
-    monkeypatch.setattr(stats, "SINGLE_TASK_RANK_LIMIT", -1)
+def test_no_single_partition_window_over_entities(spark, sf0001, name):
     plan = physical_plan(getattr(jobs, name)(spark, sf0001))
     assert single_partition_windows(plan) == [], name
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.stats import desc_ranks, distributed_quantiles, exact_quantiles
+from marketlens.functions.stats import desc_ranks, exact_quantiles
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +24,7 @@ def values(spark):
 
 
 def test_bucketed_rank_equals_window_rank(spark, values):
-    got = desc_ranks(values, {"v": "rv", "w": "rw"}, buckets=7, single_task_limit=0)
+    got = desc_ranks(values, {"v": "rv", "w": "rw"}, buckets=7)
     want = values.select("*",
                          F.rank().over(Window.orderBy(F.col("v").desc_nulls_first())).alias("rv"),
                          F.rank().over(Window.orderBy(F.col("w").desc_nulls_first())).alias("rw"))
@@ -35,7 +35,7 @@ def test_bucketed_rank_equals_window_rank(spark, values):
 
 def test_single_task_rank_path_agrees(spark, values):
     small = desc_ranks(values, {"v": "rv"})
-    big = desc_ranks(values, {"v": "rv"}, buckets=5, single_task_limit=0)
+    big = desc_ranks(values, {"v": "rv"}, buckets=5)
     assert sorted((r["key"], r["rv"]) for r in small.collect()) == \
         sorted((r["key"], r["rv"]) for r in big.collect())
 
@@ -47,10 +47,10 @@ def _pandas_quantiles(pdf, probs):
     return out
 
 
-def test_distributed_quantiles_match_pandas(spark, values):
+def test_quantiles_match_pandas(spark, values):
     probs = (0.1, 0.25, 0.5, 0.75, 0.99)
     names = [f"q{i}" for i in range(len(probs))]
-    got = distributed_quantiles(values, ["grp"], "v", probs, names, buckets=6)
+    got = exact_quantiles(values, ["grp"], "v", probs, names, buckets=6)
     want = _pandas_quantiles(values.toPandas(), probs)
     rows = {r["grp"]: [r[n] for n in names] for r in got.collect()}
     assert set(rows) == set(want)
@@ -58,10 +58,10 @@ def test_distributed_quantiles_match_pandas(spark, values):
         assert rows[g] == pytest.approx(want[g])
 
 
-def test_both_quantile_paths_agree(spark, values):
+def test_quantiles_do_not_depend_on_the_buckets(spark, values):
     probs, names = (0.25, 0.5, 0.75), ("a", "b", "c")
-    fast = exact_quantiles(values, ["grp"], "v", probs, names)
-    slow = exact_quantiles(values, ["grp"], "v", probs, names, buckets=4, in_memory_limit=0)
+    fast = exact_quantiles(values, ["grp"], "v", probs, names, buckets=1)
+    slow = exact_quantiles(values, ["grp"], "v", probs, names, buckets=4)
     f = {r["grp"]: (r["_count"], r["a"], r["b"], r["c"]) for r in fast.collect()}
     s = {r["grp"]: (r["_count"], r["a"], r["b"], r["c"]) for r in slow.collect()}
     assert f.keys() == s.keys()
@@ -71,5 +71,5 @@ def test_both_quantile_paths_agree(spark, values):
 
 def test_quantiles_of_a_single_value_and_no_group(spark):
     df = spark.createDataFrame(pd.DataFrame({"v": [3.0]}))
-    r = distributed_quantiles(df, [], "v", (0.25, 0.5), ("a", "b"), buckets=2).first()
+    r = exact_quantiles(df, [], "v", (0.25, 0.5), ("a", "b"), buckets=2).first()
     assert (r["_count"], r["a"], r["b"]) == (1, 3.0, 3.0)
