@@ -11,8 +11,8 @@ per_addr AS (
 ranked AS (
     SELECT *, row_number() OVER (
         PARTITION BY customer_unique_id
-        ORDER BY n DESC, lt DESC NULLS LAST, customer_zip_code_prefix DESC NULLS LAST,
-                 customer_city DESC NULLS LAST, customer_state DESC NULLS LAST) AS rn
+        ORDER BY n DESC, lt DESC NULLS LAST, customer_zip_code_prefix NULLS LAST,
+                 customer_city NULLS LAST, customer_state NULLS LAST) AS rn
     FROM per_addr
 )
 SELECT customer_unique_id, customer_zip_code_prefix, customer_city, customer_state

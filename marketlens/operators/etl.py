@@ -30,17 +30,19 @@ def dim_customer(customers: DataFrame, orders: DataFrame) -> DataFrame:
     Ties on that count go to the address whose records have the latest
     purchase over all their orders (any status); an address without a dated
     order ranks last; NULL address parts compare equal. The last tie-break is
-    the address itself, so the result is deterministic.
+    the smallest address, NULLs last, so the result is deterministic.
     """
     last_purchase = orders.groupBy("customer_id").agg(F.max(PURCHASE).alias("_last"))
     records = customers.select("customer_id", "customer_unique_id", *ADDRESS) \
         .join(last_purchase, "customer_id", "left")
     per_address = records.groupBy("customer_unique_id", *ADDRESS).agg(
         F.count(F.lit(1)).alias("_records"), F.max("_last").alias("_last"))
-    # max over a struct compares field by field: most records, then latest
-    # purchase (NULL is smallest, so it loses), then the address.
+    # min over a struct compares field by field: most records, then latest
+    # purchase, then the smallest address; a NULL counts as the greatest value.
+    newest_first = F.expr("timestamp_ntz'1970-01-01 00:00:00' - _last")
+    nulls_last = [part for c in ADDRESS for part in (F.isnull(c).alias(f"_no_{c}"), F.col(c))]
     best = per_address.groupBy("customer_unique_id").agg(
-        F.max(F.struct("_records", "_last", *ADDRESS)).alias("_best"))
+        F.min(F.struct(-F.col("_records"), F.isnull("_last"), newest_first.alias("_age"), *nulls_last)).alias("_best"))
     return best.select("customer_unique_id", *[F.col(f"_best.{c}").alias(c) for c in ADDRESS]) \
         .select(*DIM_CUSTOMER.columns)
 

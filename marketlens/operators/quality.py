@@ -5,8 +5,8 @@ when the count is 0. They are built from four shared kernels:
 
 * ``rule_counts``: any number of row rules of one table in a single scan;
 * ``key_groups``: key values held by several rows (one grouped aggregate);
-* ``orphan_counts``: child rows without a parent (one left join to the
-  distinct parent keys, so the child is scanned once for both totals);
+* ``orphan_counts``: child rows without a parent (counted per key, then one
+  left join to the distinct parent keys gives both totals);
 * ``childless``: parents without a child (an anti join).
 """
 
@@ -56,12 +56,17 @@ def key_label(table: str, key: Sequence[str]) -> str:
 
 
 def orphan_counts(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """One row: child rows whose key matches no parent (a NULL key counts), and all child rows."""
+    """One row: child rows whose key matches no parent (a NULL key counts), and all child rows.
+
+    Child rows are counted per key before the join, so a key that holds a large
+    share of them reaches the join as one row.
+    """
+    per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     parents = parent.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_hit", F.lit(True))
-    joined = child.select(key).join(parents, key, "left")
-    return joined.agg(
-        F.count_if(F.col("_hit").isNull()).cast("long").alias("orphan_rows"),
-        F.count(F.lit(1)).cast("long").alias("child_rows"),
+    total = lambda rows: F.coalesce(F.sum(rows), F.lit(0)).cast("long")
+    return per_key.join(parents, key, "left").agg(
+        total(F.when(F.col("_hit").isNull(), F.col("_n"))).alias("orphan_rows"),
+        total(F.col("_n")).alias("child_rows"),
     )
 
 

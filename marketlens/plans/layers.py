@@ -4,21 +4,19 @@ Layout under a warehouse folder:
 
     raw/<table>/                      the raw layer, replaced on each load
     raw_quarantine/<table>/           rejected raw rows with the rule they break
-    analytics/versions/<v>/<table>/   one complete analytics layer per version
+    analytics/tables/<table>/         the analytics tables, one folder per version
     analytics/quarantine/<v>/<table>/ rows a fact left out, with the relationship
     analytics/manifest/               one row per published version
 
 A raw table is replaced only after its rows pass the write gate. The
-analytics layer is written to a new version folder, checked, and published by
-appending one manifest row; that append commits as one file, so readers see
-either the previous seven tables or the new seven. A run stopped midway
-leaves an unpublished version folder that readers never look at.
+analytics layer is written to a new version, checked, and published as a
+whole (see ``published``), so readers see either the previous seven tables or
+the new seven. Both layers can be read by name: ``raw.raw_orders``,
+``analytics.fact_orders``. The names belong to the warehouse loaded last.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +25,10 @@ from pyspark.sql import types as T
 
 from ..operators import etl, quality
 from ..schema import ANALYTICS_TABLES, RAW_TABLES, TableSpec, sql_type
-from ..runtime import materialize
+from ..runtime import materialize, parallelism
 from ..sources.csv import load_csv
 from ..sources.raw import RawTables, read_table, table_path
+from .published import PublishedTables, new_version
 
 
 class GateError(RuntimeError):
@@ -48,15 +47,12 @@ class LayerStore:
     def raw_quarantine(self, table: str) -> str:
         return f"{self.root}/raw_quarantine/{table}"
 
-    def version(self, v: str, table: str) -> str:
-        return f"{self.root}/analytics/versions/{v}/{table}"
-
     def analytics_quarantine(self, v: str, table: str) -> str:
         return f"{self.root}/analytics/quarantine/{v}/{table}"
 
-    @property
-    def manifest(self) -> str:
-        return f"{self.root}/analytics/manifest"
+    def analytics(self, spark: SparkSession) -> PublishedTables:
+        return PublishedTables(spark, f"{self.root}/analytics", "analytics",
+                               {n: s.schema for n, s in ANALYTICS_TABLES.items()})
 
 
 # Raw load ---------------------------------------------------------------------
@@ -84,50 +80,43 @@ def enforce_gate(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def classify_raw(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Distinct rows of one source with their copy count and verdict.
+    """Rows of one source with their copy count and verdict.
 
     Returns the source columns plus ``_copies`` (how many identical input
     rows) and ``_rule`` (NULL when accepted, else the rule broken). Rows that
-    share a key but differ elsewhere are all rejected as 'key_conflict'.
+    share a key but differ elsewhere are all rejected as 'key_conflict'. A
+    table without a key keeps every row apart, copies included.
 
     Exact copies collapse in the map-side partial aggregate, before any
-    shuffle, so a row repeated a million times costs one row per task. The
-    number of distinct rows per key is a grouped count joined back on the
-    key: one row per key, and a key held by very many distinct rows is split
-    by adaptive skew-join handling instead of being sorted in one task.
+    shuffle. Conflicting keys are found first, from a count per key, and
+    written out. The join that marks their rows then has two plain inputs,
+    which lets adaptive execution split a key that very many rows share.
     """
     cols = spec.columns
-    tagged = df.select(*cols).withColumn("_row_rule", _row_rule(spec))
-    distinct = tagged.groupBy(*cols, "_row_rule").agg(F.count(F.lit(1)).alias("_copies"))
+    tagged = df.select(*cols).withColumn("_rule", _row_rule(spec))
     if not spec.key:
-        return distinct.withColumnRenamed("_row_rule", "_rule")
-    per_key = distinct.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_variants"))
-    flagged = distinct.join(per_key, list(spec.key), "left")
-    conflict = F.col("_row_rule").isNull() & F.coalesce(F.col("_variants") > 1, F.lit(False))
-    rule = F.coalesce(F.col("_row_rule"), F.when(conflict, F.lit("key_conflict")))
-    return flagged.select(*cols, "_copies", rule.alias("_rule"))
+        return tagged.withColumn("_copies", F.lit(1).cast("long"))
+    distinct = materialize(tagged.groupBy(*cols, "_rule").agg(F.count(F.lit(1)).alias("_copies")))
+    conflicts = distinct.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_variants")) \
+        .where(F.col("_variants") > 1).select(*spec.key, F.lit("key_conflict").alias("_conflict"))
+    conflicts = materialize(conflicts.repartition(parallelism(df.sparkSession)))
+    return distinct.join(conflicts, list(spec.key), "left") \
+        .select(*cols, "_copies", F.coalesce("_rule", "_conflict").alias("_rule"))
 
 
 def load_raw_table(spark: SparkSession, source: DataFrame, spec: TableSpec, store: LayerStore) -> DataFrame:
     """Quarantine, gate and replace one raw table; return its one-row load report."""
-    classified = materialize(classify_raw(source, spec))
-    accepted = classified.where(F.col("_rule").isNull())
-    if spec.key:
-        rows = accepted.select(*spec.columns)
-    else:
-        # A table without a key keeps every copy.
-        rows = accepted.select(*spec.columns, F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))) \
-            .select(*spec.columns)
+    classified = classify_raw(source, spec)
+    accepted = F.col("_rule").isNull()
+    rows = classified.where(accepted).select(*spec.columns)
     enforce_gate(rows, spec)
     rows.write.mode("overwrite").parquet(store.raw(spec.name))
-    classified.where(F.col("_rule").isNotNull()) \
-        .write.mode("overwrite").parquet(store.raw_quarantine(spec.name))
-    repeated = F.when(F.col("_rule").isNull(), F.col("_copies") - 1) if spec.key else F.lit(0)
+    classified.where(~accepted).write.mode("overwrite").parquet(store.raw_quarantine(spec.name))
     written = spark.read.parquet(store.raw(spec.name)).agg(F.count(F.lit(1))).scalar()
     report = classified.agg(
         F.sum("_copies").alias("rows_read"),
-        F.sum(repeated).alias("rows_repeated"),
-        F.sum(F.when(F.col("_rule").isNotNull(), F.col("_copies"))).alias("rows_rejected"),
+        F.sum(F.when(accepted, F.col("_copies") - 1)).alias("rows_repeated"),
+        F.sum(F.when(~accepted, F.col("_copies"))).alias("rows_rejected"),
     )
     return report.select(F.lit(spec.name).alias("table_name"),
                          *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
@@ -142,8 +131,10 @@ def raw_layer_load(spark: SparkSession, source_dir: str, warehouse: str, fmt: st
     'csv' for ``<source_dir>/<table>.csv`` files. Exact repeats are stored
     once; rows with a NULL key or required column, an over-long text, or a
     key shared with a different row go to quarantine with the rule broken.
+    The loaded tables can be read by name, such as ``raw.raw_orders``.
     """
     store = LayerStore(warehouse)
+    create_raw_layer(spark, store, {n: s.schema for n, s in RAW_TABLES.items()})
     reports = []
     for name, spec in RAW_TABLES.items():
         if fmt == "csv":
@@ -151,6 +142,7 @@ def raw_layer_load(spark: SparkSession, source_dir: str, warehouse: str, fmt: st
         else:
             source = read_table(spark, source_dir, spec)
         reports.append(load_raw_table(spark, source, spec, store))
+        spark.catalog.refreshTable(f"raw.{name}")
     return quality.union_all(reports)
 
 
@@ -163,6 +155,19 @@ def read_raw_layer(spark: SparkSession, warehouse: str) -> RawTables:
 
 # Analytics refresh ---------------------------------------------------------------
 
+def _flag_missing(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
+    """``rows`` with a boolean ``flag``: no parent has the row's key (a NULL key never has one).
+
+    The missing keys are found from the distinct keys and written out, so the
+    join back has two plain inputs and a key with very many rows can be split.
+    """
+    missing = rows.select(key).distinct().join(parents.select(key), key, "left_anti") \
+        .select(F.col(key).alias("_missing"), F.lit(True).alias(flag))
+    missing = materialize(missing.repartition(parallelism(rows.sparkSession)))
+    return rows.join(missing, rows[key].eqNullSafe(missing["_missing"]), "left") \
+        .drop("_missing").na.fill(False, [flag])
+
+
 def quarantined_rows(raw: RawTables, model: etl.AnalyticsModel) -> dict[str, DataFrame]:
     """Distinct raw rows each fact leaves out, tagged with the broken relationship."""
     fo = model.fact_orders.select("order_id")
@@ -170,16 +175,12 @@ def quarantined_rows(raw: RawTables, model: etl.AnalyticsModel) -> dict[str, Dat
     orders = raw.orders.distinct().join(known_customers, "customer_id", "left_anti") \
         .withColumn("relationship", F.lit("orders → customers"))
     items = raw.order_items.distinct()
-    item_rel = (F.when(~F.col("_o"), F.lit("order_items → orders"))
-                .when(~F.col("_p"), F.lit("order_items → products"))
-                .when(~F.col("_s"), F.lit("order_items → sellers")))
-    flagged = (items
-               .join(fo.withColumn("_o", F.lit(True)), "order_id", "left")
-               .join(raw.products.select("product_id").distinct().withColumn("_p", F.lit(True)), "product_id", "left")
-               .join(raw.sellers.select("seller_id").distinct().withColumn("_s", F.lit(True)), "seller_id", "left")
-               .na.fill(False, ["_o", "_p", "_s"]))
-    bad_items = flagged.where(~(F.col("_o") & F.col("_p") & F.col("_s"))) \
-        .withColumn("relationship", item_rel).drop("_o", "_p", "_s")
+    for parents, key, flag in ((fo, "order_id", "_o"), (raw.products, "product_id", "_p"), (raw.sellers, "seller_id", "_s")):
+        items = _flag_missing(items, parents, key, flag)
+    item_rel = (F.when(F.col("_o"), F.lit("order_items → orders"))
+                .when(F.col("_p"), F.lit("order_items → products"))
+                .when(F.col("_s"), F.lit("order_items → sellers")))
+    bad_items = items.withColumn("relationship", item_rel).where(F.col("relationship").isNotNull()).drop("_o", "_p", "_s")
     payments = raw.payments.distinct().join(fo, "order_id", "left_anti") \
         .withColumn("relationship", F.lit("payments → orders"))
     reviews = raw.reviews.distinct().join(fo, "order_id", "left_anti") \
@@ -202,14 +203,9 @@ def analytics_layer_refresh(spark: SparkSession, raw: RawTables, warehouse: str)
     then is the version published.
     """
     store = LayerStore(warehouse)
-    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    layer, version = store.analytics(spark), new_version()
     model = etl.AnalyticsModel(raw)
-    built = model.tables()
-    for name in ("dim_customer", "dim_product", "dim_seller", "fact_orders",
-                 "fact_order_items", "fact_payments", "fact_reviews"):
-        built[name].write.mode("overwrite").parquet(store.version(version, name))
-    written = {n: spark.read.schema(ANALYTICS_TABLES[n].schema).parquet(store.version(version, n))
-               for n in built}
+    written = {name: layer.write(version, name, df) for name, df in model.tables().items()}
     for name, df in written.items():
         enforce_gate(df, ANALYTICS_TABLES[name])
     breaks = _foreign_key_breaks(written)
@@ -217,10 +213,7 @@ def analytics_layer_refresh(spark: SparkSession, raw: RawTables, warehouse: str)
         raise GateError("foreign keys broken: " + ", ".join(breaks))
     for name, df in quarantined_rows(raw, model).items():
         df.write.mode("overwrite").parquet(store.analytics_quarantine(version, name))
-    manifest_row = spark.createDataFrame(
-        [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-        T.StructType([T.StructField("version", T.StringType()), T.StructField("published_at", T.TimestampNTZType())]))
-    manifest_row.coalesce(1).write.mode("append").parquet(store.manifest)
+    layer.publish(version)
     reports = []
     for name, df in written.items():
         q = (spark.read.parquet(store.analytics_quarantine(version, name))
@@ -236,21 +229,12 @@ def analytics_layer_refresh(spark: SparkSession, raw: RawTables, warehouse: str)
 
 def published_version(spark: SparkSession, warehouse: str) -> str | None:
     """The latest published analytics version, or None before the first publish."""
-    store = LayerStore(warehouse)
-    try:
-        latest = spark.read.parquet(store.manifest).agg(F.max("version")).first()
-    except Exception:
-        return None
-    return latest[0] if latest else None
+    return LayerStore(warehouse).analytics(spark).current()
 
 
 def read_analytics_layer(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     """The seven tables of the latest published version."""
-    v = published_version(spark, warehouse)
-    if v is None:
-        raise FileNotFoundError(f"no analytics layer published under {warehouse}")
-    store = LayerStore(warehouse)
-    return {n: spark.read.schema(s.schema).parquet(store.version(v, n)) for n, s in ANALYTICS_TABLES.items()}
+    return LayerStore(warehouse).analytics(spark).read()
 
 
 # Catalog ----------------------------------------------------------------------------
@@ -259,20 +243,22 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {sql_type(f.dataType)}" for f in schema.fields)
 
 
+def create_raw_layer(spark: SparkSession, store: LayerStore, schemas: Mapping[str, T.StructType]) -> None:
+    """Create the raw namespace and its nine tables if absent, and let the names read from this warehouse."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS raw")
+    for name, schema in schemas.items():
+        spark.sql(f"CREATE TABLE IF NOT EXISTS raw.{name} ({_ddl(schema)}) USING parquet LOCATION '{store.raw(name)}'")
+        spark.sql(f"ALTER TABLE raw.{name} SET LOCATION '{store.raw(name)}'")
+
+
 def create_layers(spark: SparkSession, warehouse: str, raw_schemas: Mapping[str, T.StructType]) -> None:
     """Create the raw and analytics namespaces and their sixteen tables if absent.
 
     Existing tables and their data are kept.
     """
     store = LayerStore(warehouse)
-    spark.sql("CREATE DATABASE IF NOT EXISTS raw")
-    spark.sql("CREATE DATABASE IF NOT EXISTS analytics")
-    for name, schema in raw_schemas.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS raw.{name} ({_ddl(schema)}) USING parquet "
-                  f"LOCATION '{store.raw(name)}'")
-    for name, spec in ANALYTICS_TABLES.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS analytics.{name} ({_ddl(spec.schema)}) USING parquet "
-                  f"LOCATION '{store.root}/analytics/tables/{name}'")
+    create_raw_layer(spark, store, raw_schemas)
+    store.analytics(spark).create()
 
 
 def layer_catalog(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:

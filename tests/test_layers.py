@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.operators import etl
 from marketlens.plans import layers
 from marketlens.schema import RAW_ORDERS, RAW_SELLERS, RAW_TABLES
 from marketlens.sources.csv import load_csv, parse_timestamps
@@ -82,12 +83,50 @@ def test_analytics_publish_and_read_back(spark, scratch):
     assert tables["fact_order_items"].count() == 6
     layers.analytics_layer_refresh(spark, read_raw(spark, src), wh).collect()
     second = layers.published_version(spark, wh)
-    assert second > first
+    assert second != first
     again = layers.read_analytics_layer(spark, wh)
     for name in tables:
         assert sorted(map(repr, again[name].collect())) == sorted(map(repr, tables[name].collect()))
 
 
+def test_published_tables_are_read_by_name(spark, scratch):
+    src = write_fixture(spark, os.path.join(scratch, "src"))
+    raw = read_raw(spark, src)
+    layers.analytics_layer_refresh(spark, raw, os.path.join(scratch, "wh")).collect()
+    assert spark.table("analytics.fact_orders").count() == 6
+    # A refused refresh leaves the published rows; here a product id occurs twice.
+    twice = read_raw(spark, src)
+    twice.products = twice.products.unionByName(twice.products.where(F.col("product_id") == "p1"))
+    with pytest.raises(layers.GateError):
+        layers.analytics_layer_refresh(spark, twice, os.path.join(scratch, "wh"))
+    assert spark.table("analytics.fact_orders").count() == 6
+    # A second warehouse takes the names over, with its own rows.
+    raw.orders = raw.orders.where("false")
+    layers.analytics_layer_refresh(spark, raw, os.path.join(scratch, "other")).collect()
+    assert spark.table("analytics.fact_orders").count() == 0
+
+
+def test_raw_load_keeps_every_geolocation_row_and_creates_names(spark, scratch):
+    src, wh = write_fixture(spark, os.path.join(scratch, "src")), os.path.join(scratch, "wh")
+    rows = [(None, None, None, "recife", "PE"), (1, None, None, "recife", "PE"), (1, None, None, "recife", "PE")]
+    spark.createDataFrame(rows, RAW_TABLES["raw_geolocation"].schema) \
+        .write.mode("overwrite").parquet(os.path.join(src, "raw_geolocation.parquet"))
+    report = _by(layers.raw_layer_load(spark, src, wh), "table_name")["raw_geolocation"]
+    assert (report["rows_read"], report["rows_repeated"], report["rows_rejected"], report["rows_written"]) == (3, 0, 0, 3)
+    assert spark.table("raw.raw_geolocation").count() == 3
+    for name in RAW_TABLES:
+        assert spark.table(f"raw.{name}").count() == spark.read.parquet(layers.LayerStore(wh).raw(name)).count()
+
+
+def test_items_without_a_parent_are_quarantined(spark, scratch):
+    raw = read_raw(spark, write_fixture(spark, os.path.join(scratch, "src")))
+    raw.products = raw.products.where("product_id != 'p1'")
+    kept = etl.AnalyticsModel(raw)
+    left_out = layers.quarantined_rows(raw, kept)["fact_order_items"]
+    assert left_out.where("relationship = 'order_items → products'").count() > 0
+    assert left_out.count() + kept.fact_order_items.count() == raw.order_items.distinct().count()
+
+
 def test_failed_refresh_publishes_nothing(spark, scratch):
     src = write_fixture(spark, os.path.join(scratch, "src"))
     wh = os.path.join(scratch, "wh")
