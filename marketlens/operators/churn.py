@@ -33,8 +33,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.exprs import item_revenue
+from ..functions.exprs import item_revenue, ratio
 from ..functions.rules import PURCHASE
+from ..functions.stats import desc_rank
 from ..runtime import materialize
 from .customers import RISK_DAYS, dated_delivered, reference_date
 
@@ -254,3 +255,78 @@ def high_risk_customers(scores: DataFrame, k: int = 100, window_days: int = RISK
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
                       "customer_unique_id", "churn_probability", "total_orders", "days_since_last_order",
                       "total_revenue", "main_risk_factor")
+
+
+def churn_model_evaluation(scored: DataFrame, held_out: Callable[[Column], Column] = held_out_by_suffix()) -> DataFrame:
+    """Precision and recall on the held-out people at each threshold from 0 to 100 percent, and the AUC.
+
+    ``scored`` is the result of ``churn_probability``. A person is flagged when
+    their probability is at least the threshold. People are counted by the
+    highest threshold that flags them, so the running totals cover 101 rows.
+
+    The AUC is exact. With people ranked from the highest probability down and
+    tied people sharing their mean rank, the ranks of those who came back,
+    less the least that these could add up to, count the pairs in the right order.
+    """
+    people = scored.where(held_out(F.col("customer_unique_id")))
+    churned = F.col("label") == 1
+    highest = F.size(F.filter(F.sequence(F.lit(0), F.lit(100)), lambda t: F.col("churn_probability") >= t / 100)) - 1
+    counts = people.groupBy(highest.alias("threshold_pct")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(churned).alias("_churned"))
+    thresholds = people.sparkSession.range(101).select(F.col("id").cast("int").alias("threshold_pct"))
+    down, whole = Window.orderBy(F.desc("threshold_pct")), Window.partitionBy()
+    total = lambda c, over: F.coalesce(F.sum(c).over(over), F.lit(0)).cast("long")
+    table = thresholds.join(counts, "threshold_pct", "left").select(
+        "threshold_pct", total("_n", whole).alias("people"), total("_churned", whole).alias("churned"),
+        total("_n", down).alias("flagged"), total("_churned", down).alias("flagged_churned"))
+
+    tied = desc_rank(people, "churn_probability", "_rank").groupBy("churn_probability", "_rank").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(~churned).alias("_back"))
+    back, lost = F.sum("_back").cast("double"), F.sum(F.col("_n") - F.col("_back")).cast("double")
+    ranks = F.sum(F.col("_back") * (F.col("_rank") + (F.col("_n") - 1) / 2))
+    auc = tied.agg(F.try_divide(ranks - back * (back + 1) / 2, back * lost)).scalar()
+    return table.select("*", ratio("flagged_churned", "flagged").alias("precision"),
+                        ratio("flagged_churned", "churned").alias("recall"), auc.alias("auc"))
+
+
+# What each feature is called in an explanation.
+FACTS = {
+    "orders_before": "number of orders",
+    "days_since_last": "number of days since the last order",
+    "tenure_days": "number of days since the first order",
+    "revenue_before": "total spending",
+    "units_before": "number of products bought",
+    "avg_review_score": "average review score",
+    "reviews_before": "number of reviews",
+    "payments_before": "number of payments",
+    "avg_installments": "average number of installments",
+    "voucher_share": "share of payments made by voucher",
+}
+
+
+def churn_explanations(model: PipelineModel, data: DataFrame) -> DataFrame:
+    """Every factor behind each person's churn probability, strongest first, in plain words.
+
+    ``data`` is the model's feature table. A factor's contribution is its
+    coefficient times the person's distance from the average customer, in
+    standard deviations; with the model's constant they add up to the log-odds.
+    """
+    given = data.withColumn("_given", F.struct(*FEATURES))
+    scored = model.transform(model_inputs(given))
+    z = vector_to_array("features")
+    factors = []
+    for i, (feature, coefficient) in enumerate(zip(FEATURES, _coefficients(model))):
+        contribution = z[i] * F.lit(coefficient)
+        value = F.col(f"_given.{feature}")
+        percent = feature == "voucher_share"
+        number = F.regexp_replace(F.format_number(value * 100 if percent else value, 2), r"\.?0+$", "")
+        shown = F.concat(number, F.lit("%" if percent else ""))
+        effect = F.when(contribution > 0, F.lit("raises")).when(contribution < 0, F.lit("lowers")).otherwise(F.lit("does not change"))
+        sentence = F.concat(F.lit(f"The {FACTS[feature]} is "), F.coalesce(shown, F.lit("missing")), F.lit(", which "),
+                            effect, F.lit(" the risk that this customer does not return."))
+        factors.append(F.struct((-F.abs(contribution)).alias("weakness"), F.lit(FACTS[feature]).alias("factor"),
+                                contribution.alias("contribution"), sentence.alias("explanation")))
+    ranked = scored.select("customer_unique_id", vector_to_array("probability")[1].alias("churn_probability"),
+                           F.posexplode(F.array_sort(F.array(*factors))).alias("place", "f"))
+    return ranked.select("customer_unique_id", "churn_probability", (F.col("place") + 1).cast("int").alias("factor_rank"),
+                         "f.factor", "f.contribution", "f.explanation")

@@ -16,7 +16,7 @@ from ..operators import (
 )
 from ..runtime import work_dir
 from ..sources.raw import read_raw
-from . import layers, reports
+from . import dashboards, layers, reports
 
 
 def model(spark: SparkSession, raw_dir: str) -> etl.AnalyticsModel:
@@ -128,6 +128,11 @@ def kpi_grouping_sets(spark: SparkSession, raw_dir: str) -> DataFrame:
     return insights.kpi_grouping_sets(m.fact_orders, m.fact_order_items, m.dim_product, m.dim_customer)
 
 
+def kpi_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return insights.kpi_cube(m.fact_orders, m.fact_order_items, m.dim_product, m.dim_customer)
+
+
 def revenue_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = model(spark, raw_dir)
     fo, fi = m.fact_orders, m.fact_order_items
@@ -179,6 +184,16 @@ def churn_probability(spark: SparkSession, raw_dir: str) -> DataFrame:
     return churn.churn_probability(m.fact_orders, m.fact_order_items, m.raw.payments, m.raw.reviews)
 
 
+def churn_model_evaluation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return churn.churn_model_evaluation(churn_probability(spark, raw_dir))
+
+
+def churn_explanations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    fitted, data = churn.trained_churn_model(m.fact_orders, m.fact_order_items, m.raw.payments, m.raw.reviews)
+    return churn.churn_explanations(fitted, data)
+
+
 def churn_characteristics(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = model(spark, raw_dir)
     return churn.churn_characteristics(m.fact_orders, m.fact_order_items, m.raw.payments, m.raw.reviews)
@@ -457,6 +472,11 @@ def analytics_layer_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     return layers.analytics_layer_refresh(spark, read_raw(spark, raw_dir), work_dir(spark, "warehouse", raw_dir))
 
 
+def dashboard_tables_publish(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Publish the dashboard tables as ``dashboards.<name>`` from the raw tables under ``raw_dir``."""
+    return dashboards.dashboard_tables_publish(spark, model(spark, raw_dir), work_dir(spark, "dashboards", raw_dir))
+
+
 def analytics_validation_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Post-build checks of the analytics layer as it is built from ``raw_dir``."""
     return quality.analytics_validation_report(model(spark, raw_dir).tables())

@@ -1,8 +1,9 @@
 """End-to-end profiling and assessment reports in one long table each.
 
 Each report runs the individual profiles or assessments and stacks their
-figures as (section, item, metric, value) rows, so one result carries every
-measure and a dashboard can filter by section.
+figures as (section, item, metric, value, text) rows, so one result carries every
+measure and a dashboard can filter by section. Numbers are in ``value``; types
+and most frequent values are in ``text``.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ from pyspark.sql import functions as F
 from ..operators import assessment, profiling, quality
 from ..sources.raw import RawTables
 
-REPORT_SCHEMA = ("section", "item", "metric", "value")
+REPORT_SCHEMA = ("section", "item", "metric", "value", "text")
 
 
-def to_long(df: DataFrame, section: str, item_cols: Sequence[str | Column], metrics: Sequence[str]) -> DataFrame:
-    """Stack the metric columns of ``df`` into (section, item, metric, value) rows.
+def to_long(df: DataFrame, section: str, item_cols: Sequence[str | Column], metrics: Sequence[str],
+            texts: Sequence[str] = ()) -> DataFrame:
+    """Stack the metric and text columns of ``df`` into (section, item, metric, value, text) rows.
 
     ``item`` joins the item columns with '/' (NULL parts read 'NULL').
     """
@@ -28,8 +30,10 @@ def to_long(df: DataFrame, section: str, item_cols: Sequence[str | Column], metr
     item = F.concat_ws("/", *parts) if parts else F.lit("all")
     return df.select(
         F.lit(section).alias("section"), item.alias("item"),
-        F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
-                           for m in metrics])),
+        F.inline(F.array(*[F.struct(F.lit(m).alias("metric"),
+                                    (F.lit(None) if m in texts else F.col(m)).cast("double").alias("value"),
+                                    (F.col(m) if m in texts else F.lit(None)).cast("string").alias("text"))
+                           for m in [*metrics, *texts]])),
     )
 
 
@@ -40,11 +44,11 @@ def data_profiling_run(raw: RawTables) -> DataFrame:
     parts = [
         to_long(profiling.table_overview(tables), "table_overview", ["dataset"], ["rows", "columns"]),
         to_long(profiling.column_profile(tables), "column_profile", ["table_name", "column_name"],
-                ["non_null_count", "null_count", "distinct_count"]),
+                ["non_null_count", "null_count", "distinct_count"], ["data_type"]),
         to_long(profiling.describe_numeric(tables), "describe_numeric", ["table_name", "column_name"],
                 ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]),
         to_long(profiling.describe_categorical(tables), "describe_categorical", ["table_name", "column_name"],
-                ["count", "unique", "freq"]),
+                ["count", "unique", "freq"], ["top"]),
         to_long(profiling.duplicate_row_count(tables, profiling.raw_keys()), "duplicate_row_count",
                 ["table_name"], ["full_row_duplicates", "key_duplicates"]),
         to_long(profiling.fanout_distribution(raw.customers, raw.reviews), "fanout_distribution",
@@ -62,13 +66,25 @@ def data_profiling_run(raw: RawTables) -> DataFrame:
 
 
 def dataset_assessment_run(raw: RawTables) -> DataFrame:
-    """Assess order timelines and payments: rule violations, severity, monthly trend,
-    status mix, payment value impact, odd payments and follow-up payments."""
+    """Assess seven raw tables: sizes, repeated rows, value rules, how the tables relate,
+    order timelines with their severity, trend and payment impact, and odd payments
+    beside the value of their orders' items."""
     o, p = raw.orders, raw.payments
+    sources = {n: df for n, df in raw.by_name().items() if n not in ("raw_geolocation", "raw_category_translation")}
+    reconciled = assessment.payment_reconciliation(p, raw.order_items, o)
     inst = assessment.installment_anomalies(p, o).agg(
         F.count(F.lit(1)).alias("payments"),
         F.count_if("shares_order_with_invalid_payment").alias("sharing_invalid_order"))
     parts = [
+        to_long(profiling.table_overview(sources), "table_overview", ["dataset"], ["rows", "columns"]),
+        to_long(profiling.duplicate_row_count(sources, profiling.raw_keys()), "duplicate_row_count",
+                ["table_name"], ["full_row_duplicates", "key_duplicates"]),
+        to_long(quality.domain_checks(raw), "domain_checks", ["check_name"], ["invalid_rows"]),
+        to_long(profiling.relationship_cardinality(sources), "relationship_cardinality", ["relationship"],
+                ["null_keys", "orphan_rows", "parents_without_children", "parents_with_children",
+                 "parents_with_one", "parents_with_many", "max_children"]),
+        to_long(reconciled, "payment_reconciliation", ["order_id", "payment_sequential"],
+                ["payment_value", "order_value", "total_payment_value"], ["order_status"]),
         to_long(assessment.timeline_rule_summary(o), "timeline_rule_summary", ["rule"], ["violations", "percent"]),
         to_long(assessment.anomalous_order_count(o), "anomalous_order_count", [],
                 ["violation_rows", "unique_orders", "total_orders", "percent"]),

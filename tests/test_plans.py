@@ -20,6 +20,7 @@ from marketlens.plans import jobs
 
 # Jobs that write layers or run streams; their plans are checked elsewhere.
 WRITING = {"raw_layer_load", "analytics_layer_refresh", "analytics_validation_report", "layer_catalog",
+           "dashboard_tables_publish",
            "data_profiling_run", "dataset_assessment_run"}
 
 LAZY = sorted(
