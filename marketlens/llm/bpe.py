@@ -19,6 +19,7 @@ import tempfile
 import unicodedata
 from array import array
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from .text import pieces
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
 WORD_END = "</w>"
 _CACHED_WORDS = 200_000
+_LONG_WORD = 100
 
 
 def byte_letters() -> list[str]:
@@ -49,7 +51,9 @@ class Vocabulary:
             spec = json.load(f)
         ids = spec["model"]["vocab"]
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
-        self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        pairs = [(ids[a], ids[b], ids[a + b]) for a, b in pairs]
+        self.ranks = {(a, b): rank for rank, (a, b, _) in enumerate(pairs)}
+        self.made = [new for _, _, new in pairs]
         letters = byte_letters()
         self.inner = [ids[c] for c in letters]
         self.last = [ids[c + WORD_END] for c in letters]
@@ -62,21 +66,39 @@ class Vocabulary:
     def merged(self, word: bytes) -> list[int]:
         """Ids of one word: merges by rank, then from left to right."""
         ids = [self.inner[b] for b in word[:-1]] + [self.last[word[-1]]]
+        return self._merged_long(ids) if len(ids) > _LONG_WORD else self._merged_short(ids)
+
+    def _merged_short(self, ids: list[int]) -> list[int]:
+        """Looks through all pairs for each merge, which is quickest for words of usual length."""
+        rank_of, never = self.ranks.get, len(self.made)
+        ranks = list(map(rank_of, zip(ids, ids[1:]), repeat(never)))
+        while ranks and (best := min(ranks)) < never:
+            i = ranks.index(best)
+            ids[i:i + 2] = [self.made[best]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank_of((ids[i - 1], ids[i]), never)
+            if i < len(ranks):
+                ranks[i] = rank_of((ids[i], ids[i + 1]), never)
+        return ids
+
+    def _merged_long(self, ids: list[int]) -> list[int]:
+        """The same merges from a queue, whose cost hardly grows with the word."""
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        queue: list[tuple[int, int, int, int, int]] = []
+        queue: list[tuple[int, int, int, int]] = []
 
         def offer(i: int, j: int) -> None:
-            if (found := self.merges.get((ids[i], ids[j]))) is not None:
-                heapq.heappush(queue, (found[0], i, ids[i], ids[j], found[1]))
+            if (rank := self.ranks.get((ids[i], ids[j]))) is not None:
+                heapq.heappush(queue, (rank, i, ids[i], ids[j]))
 
         for i in range(len(ids) - 1):
             offer(i, i + 1)
         while queue:
-            _, i, a, b, new = heapq.heappop(queue)
+            rank, i, a, b = heapq.heappop(queue)
             j = after[i]
             if ids[i] != a or j >= len(ids) or ids[j] != b:
                 continue
-            ids[i], ids[j] = new, -1
+            ids[i], ids[j] = self.made[rank], -1
             after[i] = after[j]
             if after[i] < len(ids):
                 before[after[i]] = i
@@ -161,35 +183,41 @@ class Lexicon:
         return self.ids[self.at[number]:self.at[number + 1]].tolist() if self.final[state] else None
 
 
-class Encoder:
-    """Encodes whole texts; remembers recent words."""
+class KnownWords(dict):
+    """Ids of recent words as little-endian bytes; a word not seen yet is looked up in the lexicon, else merged."""
 
-    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None):
+    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None):
+        super().__init__()
         self.vocabulary, self.lexicon = vocabulary, lexicon
-        self.split = regex.compile(SPLIT)
-        self.marks = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
-        self.recent: dict[str, array] = {}
 
-    def word(self, word: str) -> array:
+    def __missing__(self, word: str) -> bytes:
         raw = word.encode()
         ids = self.lexicon.find(raw) if self.lexicon else None
-        if len(self.recent) >= _CACHED_WORDS:
-            self.recent.clear()
-        found = self.recent[word] = array("I", self.vocabulary.merged(raw) if ids is None else ids)
+        if len(self) >= _CACHED_WORDS:
+            self.clear()
+        found = self[word] = array("I", self.vocabulary.merged(raw) if ids is None else ids).tobytes()
         return found
 
+
+class Encoder:
+    """Encodes whole texts; remembers recent words."""
+
+    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None):
+        self.special = vocabulary.special
+        self.split = regex.compile(SPLIT)
+        self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+        self.recent = KnownWords(vocabulary, lexicon)
+
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
         out = []
         for part in self.marks.split(text) if self.marks and "<|" in text else [text]:
-            if part in self.vocabulary.special:
-                out.append(array("I", [self.vocabulary.special[part]]))
+            if part in self.special:
+                out.append(array("I", [self.special[part]]).tobytes())
                 continue
             if not part.isascii():
                 part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
-            recent = self.recent
-            for word in self.split.findall(part.lower()):
-                out.append(recent.get(word) or self.word(word))
+            out.append(b"".join(map(self.recent.__getitem__, self.split.findall(part.lower()))))
         return b"".join(out)
 
 
@@ -234,7 +262,7 @@ def decode(encoded: DataFrame, tokenizer_file: str, tokens: str = "tokens", out:
         for batch in batches:
             for a, b, _, _ in pieces(batch.column(at), 8 << 20):
                 part = batch.slice(a, b - a)
-                texts = [" ".join([names[i] for i in array("I", ids or b"")]) for ids in part.column(at).to_pylist()]
+                texts = [" ".join(map(names.__getitem__, array("I", ids or b""))) for ids in part.column(at).to_pylist()]
                 yield pa.RecordBatch.from_arrays(part.columns + [pa.array(texts, pa.string())], schema.names)
 
     return encoded.mapInArrow(run, schema)

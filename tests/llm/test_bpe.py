@@ -20,6 +20,7 @@ def odd_texts():
     rng = random.Random(4)
     alphabet = list("abcdefgh  THE'sΣςİßéñüÉ1²½٣_-!?\n\t  \x1c\x85é漢字かな😀") + ["the ", "'ll", "don't", "ing ", "<|endoftext|>", "<|"]
     return [None, "", "Hello World's BEST!!", "a" * 3000, "=-" * 2000, "ΟΔΟΣ ΟΔΟΣ"] + \
+        [("inter" * 30)[:n] for n in range(98, 104)] + \
         ["".join(rng.choice(alphabet) for _ in range(rng.randint(1, 60))) for _ in range(400)]
 
 
