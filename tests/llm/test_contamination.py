@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from marketlens.llm import contamination
 
 rng = random.Random(6)
@@ -53,3 +55,14 @@ def test_recall_and_precision(spark):
     assert {p for p in want if p[0] % 3 == 0} <= got  # copies without edits are never missed
     none = contamination.with_items(docs, spark.createDataFrame([], "item_id long, text string"), keep=["doc_id"])
     assert none.count() == len(rows)
+
+
+def test_passages_in_scripts_without_spaces():
+    # Made-up strings of Chinese, Japanese and Thai letters, each inside a paragraph without spaces.
+    for first, last in ((0x4E00, 0x9000), (0x3041, 0x3090), (0x0E01, 0x0E2E)):
+        letters = lambda n: "".join(chr(rng.randint(first, last)) for _ in range(n))
+        items = [letters(n) for n in (6, 12, 40, 120)]
+        index = contamination.Index(list(enumerate(items)))
+        for i, item in enumerate(items):
+            data = np.frombuffer((letters(50) + item + letters(50)).encode(), np.uint8)
+            assert {"item": i, "edits": 0} in index.found(data, np.array([0, len(data)]))[0]
