@@ -66,3 +66,17 @@ def test_passages_in_scripts_without_spaces():
         for i, item in enumerate(items):
             data = np.frombuffer((letters(50) + item + letters(50)).encode(), np.uint8)
             assert {"item": i, "edits": 0} in index.found(data, np.array([0, len(data)]))[0]
+
+
+def test_recall_of_much_edited_short_passages():
+    items = [(i, prose(40)[:rng.randint(30, 100)].strip()) for i in range(300)]
+    index = contamination.Index(items)
+    for share in (0.1, 0.15, 0.2):
+        found = 0
+        for i, item in items:
+            letters = list(item)
+            for at in rng.sample(range(len(item)), int(share * len(item))):
+                letters[at] = rng.choice(["", letters[at] + "x", "q"])
+            data = np.frombuffer(f"{prose(20)} {''.join(letters)} {prose(20)}".encode(), np.uint8)
+            found += any(x["item"] == i for x in index.found(data, np.array([0, len(data)]))[0])
+        assert found >= 0.95 * len(items), (share, found)
