@@ -1,7 +1,8 @@
-"""Secrets in texts: long tokens, told from harmless ones by a random forest.
+"""Secrets in texts: assigned values and long tokens, told from harmless ones by a random forest.
 
-Any long unbroken token is a candidate: keys and passwords, but also long words,
-numbers, paths and identifiers. The forest removes the false positives. It looks
+Whatever is assigned to a name such as ``token`` or ``password`` is a candidate,
+at any length and with any characters. So is every other long unbroken token:
+keys, but also long words, numbers, paths and identifiers. The forest removes the false positives. It looks
 at the candidate's length and kinds of characters, how usual its character
 transitions are, how much of it a dictionary covers, the path or source of the
 text, and the words beside the candidate. All steps are DataFrame expressions.
@@ -9,7 +10,8 @@ text, and the words beside the candidate. All steps are DataFrame expressions.
 The forest, its dictionary and its transition table are fitted on a bounded
 sample of texts. Labelled findings may be given. Without any, clear cases serve
 as labels: mixed tokens assigned to a name such as ``token`` or ``password``
-against tokens made of letters or digits alone.
+against tokens made of letters or digits alone. Each is also learnt from in a
+shortened form, so that a short password is not harmless for its length.
 """
 
 from __future__ import annotations
@@ -34,23 +36,41 @@ MASK = "[SECRET]"
 
 _ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789"
 _TOKEN = f"[A-Za-z0-9+/_-]{{{LEAST_LENGTH},}}+={{0,2}}"
-_CANDIDATE = rf"""(?<![A-Za-z0-9+/_-])(?:[A-Za-z_]{{2,30}}+["']?\s{{0,3}}[=:]\s{{0,3}}["']?)?{_TOKEN}"""
-_NAMES = "(?i)(token|secret|passw|pwd|api_?key|access_?key|private_?key|auth|credential)"
+_NAMES = "(?i)(token|secret|passw|passphrase|passcode|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth(?!or)|credential)"
+_NAMED = rf"""(?i:{_NAMES[4:]})[A-Za-z0-9_-]{{0,30}}+["']?\s{{0,3}}(?:=>|:=|[=:])\s{{0,3}}"""
+_ASSIGNED = rf"(?:\b[A-Za-z0-9_-]{{0,30}}?)?{_NAMED}"
+_QUOTED = "|".join(rf"{q}[^{q}\\\n]*+(?:\\.[^{q}\\\n]*+){{0,99}}{q}" for q in "\"'")
+_VALUE = rf"""(?:{_QUOTED}|["']?[^\s"']*[^\s"',;.)\]}}])"""
+_LONG = rf"""(?<![A-Za-z0-9+/_-])(?:[A-Za-z_]{{2,30}}+["']?\s{{0,3}}[=:]\s{{0,3}}["']?)?{_TOKEN}"""
+_CANDIDATE = f"{_ASSIGNED}{_VALUE}|{_LONG}"
 _FEATURES = ["length", "digits", "upper", "changes", "hex", "usual", "covered", "assigned", "named", "sample_path"]
 
 
 def findings(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """``id``, ``path``, ``name`` (what the token is assigned to, or empty) and ``token`` of every candidate."""
+    every = lambda pattern: F.regexp_extract_all(F.col(text), F.lit(pattern), F.lit(0))
+    # Names with all that stands before them take long to look for, and few texts assign to one.
+    candidates = F.when(F.col(text).rlike(_NAMED), every(_CANDIDATE)).otherwise(every(_LONG))
     found = docs.select(F.col(key).alias("id"), F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"),
-                        F.explode(F.regexp_extract_all(F.col(text), F.lit(_CANDIDATE), F.lit(0))).alias("found"))
-    return found.select("id", "path", F.regexp_extract("found", r"^([A-Za-z_]{2,30})[\"']?\s{0,3}[=:]", 1).alias("name"),
-                        F.regexp_extract("found", f"({_TOKEN})$", 1).alias("token")).where("token != ''")
+                        F.explode(candidates).alias("found"))
+    value = F.regexp_replace("found", f"^{_ASSIGNED}", "")
+    assigned = value != F.col("found")
+    return found.select(
+        "id", "path", F.when(assigned, F.regexp_extract("found", "^[A-Za-z0-9_-]+", 0)).otherwise(
+            F.regexp_extract("found", r"^([A-Za-z_]{2,30})[\"']?\s{0,3}[=:]", 1)).alias("name"),
+        F.when(assigned, F.regexp_replace(value, "^[\"']|[\"']$", "")).otherwise(
+            F.regexp_extract("found", f"({_TOKEN})$", 1)).alias("token")).where("token != ''")
 
 
 def clear_cases(found: DataFrame) -> DataFrame:
     """Findings whose ``label`` is beyond doubt: 1 for a secret, 0 for none."""
     mixed = F.col("token").rlike("[0-9]") & F.col("token").rlike("[A-Za-z]")
-    return found.withColumn("label", F.when(mixed & F.col("name").rlike(_NAMES), 1.0).when(~mixed, 0.0)).where("label is not null")
+    varied = mixed | F.col("token").rlike("[a-z][A-Z]")
+    label = F.when(varied & F.col("name").rlike(_NAMES), 1.0).when(~mixed, 0.0)
+    short = F.substr("token", F.lit(1), (F.pmod(F.xxhash64("token"), F.lit(13)) + 8).cast("int"))
+    whole = found.withColumn("label", label).where("label is not null")
+    cut = whole.withColumn("token", short).where((F.length("token") < LEAST_LENGTH) & (label == F.col("label")))
+    return whole.union(cut)
 
 
 @dataclass
@@ -122,8 +142,11 @@ def fit(docs: DataFrame, labelled: DataFrame | None = None, key: str = "doc_id",
 
 
 def masked(text: Column, tokens: Column) -> Column:
-    """``text`` with every one of ``tokens`` replaced by ``MASK``."""
-    return F.aggregate(tokens, text, lambda t, token: F.replace(t, token, F.lit(MASK)))
+    """``text`` with every one of ``tokens`` replaced by ``MASK``, short ones only where they are no part of a word."""
+    exact = lambda token: F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), F.replace(token, F.lit(r"\E"), F.lit(r"\E\\E\Q")),
+                                   F.lit(r"\E(?![A-Za-z0-9])"))
+    return F.aggregate(tokens, text, lambda t, token: F.when(F.length(token) >= LEAST_LENGTH, F.replace(t, token, F.lit(MASK)))
+                       .otherwise(F.regexp_replace(t, exact(token), F.lit(MASK))))
 
 
 def mask_secrets(docs: DataFrame, model: SecretModel, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
@@ -135,7 +158,7 @@ def mask_secrets(docs: DataFrame, model: SecretModel, key: str = "doc_id", text:
     same, tokens = unused_name("same_key", docs.columns), unused_name("tokens", docs.columns)
     found = saved(model.secrets(findings(docs, key, text, path)).groupBy(F.col("id").alias(same))
                   .agg(F.collect_set("token").alias(tokens)), "secrets")
-    # A secret is at least LEAST_LENGTH long, so a text has few; rows without any pass unchanged.
+    # A text has few secrets; rows without any pass unchanged.
     longest = F.array_sort(F.col(tokens), lambda a, b: F.length(b) - F.length(a))
     joined = docs.join(found, docs[f"`{key}`"].eqNullSafe(found[same]), "left")
     return joined.select(*[F.when(F.col(tokens).isNull(), docs[f"`{c}`"]).otherwise(masked(docs[f"`{c}`"], longest)).alias(c)

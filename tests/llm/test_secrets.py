@@ -41,3 +41,15 @@ def test_masks_secrets_and_keeps_harmless_tokens(spark):
 def test_an_empty_table_has_no_secrets(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     assert secrets.mask_secrets(empty, secrets.fit(empty)).count() == 0
+
+
+def test_masks_short_passwords_with_any_characters(spark):
+    schema = "doc_id long, text string, source string, key string, word string, number string"
+    model = secrets.fit(spark.createDataFrame(_texts(1, 300), schema))
+    values = ['password = "Winter2024!"', "api_key: k3J9x2Lq8Zt5Lm0X", "{'db_password': 'a b#7$x'}", r'PWD="q\"7\\E9z"', "secret=x9!kQ2, then"]
+    masks = ['password = "[SECRET]"', "api_key: [SECRET]", "{'db_password': '[SECRET]'}", 'PWD="[SECRET]"', "secret=[SECRET], then"]
+    docs = spark.createDataFrame([(i, f"see {v} and xx9!kQ2", "mail") for i, v in enumerate(values)], "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in secrets.mask_secrets(docs, model).collect()}
+    assert [got[i] for i in range(len(values))] == [f"see {m} and xx9!kQ2" for m in masks]
+    harmless = spark.createDataFrame([(1, "author: Smith7 wrote it", "mail")], "doc_id long, text string, source string")
+    assert secrets.findings(harmless).count() == 0
