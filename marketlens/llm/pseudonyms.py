@@ -27,8 +27,9 @@ NUMBER = re.compile(r"""
       (?P<date>\d{4}-\d\d-\d\d)
     | (?P<ip>\d{1,3}(?:\.\d{1,3}){3})
     | (?P<phone>\+\d{1,3}[ -]?\(?\d{2,4}\)?(?:[ -]?\d{2,4}){2,4})
+    | (?P<national>\(\d{3,5}\)[ -]?\d{3,4}[ -]?\d{3,4}|\d{3}[ .-]\d{3}[ .-]\d{4}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4})
     | (?P<card>\d(?:[ -]?\d){12,18})
-    )(?![\w]|\.\d)""", re.X | re.A)
+    )(?:(?![\w]|\.\d)|(?<=-\d\d)(?=T\d\d))""", re.X | re.A)
 
 
 def permuted(value: int, size: int, key: bytes, kind: str) -> int:
@@ -79,14 +80,24 @@ def _number(found: re.Match, key: bytes) -> str:
         if max(parts) > 255:
             return text
         return ".".join(map(str, permuted(int.from_bytes(bytes(parts), "big"), 1 << 32, key, kind).to_bytes(4, "big")))
-    if kind == "phone":
-        country = re.match(r"\+\d{1,3}(?=[ -(])|\+\d", text).group()
-        own = digits[len(country) - 1:]
+    if kind in ("phone", "national"):
+        country = re.match(r"\+\d{1,3}(?=[ -(])|\+\d|", text).group()
+        own = digits[max(0, len(country) - 1):]
         return country + _refilled(text[len(country):], f"{permuted(int(own), 10 ** len(own), key, kind):0{len(own)}d}")
     if check_digit(digits[:-1]) != int(digits[-1]):
+        # Other numbers may stand beside the card: its date, its code, a count.
+        borders = [m.start() for m in re.finditer("[ -]", text)]
+        for a, b in sorted(((a, b) for a in [0, *(x + 1 for x in borders)] for b in [*borders, len(text)]), key=lambda x: x[0] - x[1]):
+            part = re.sub(r"\D", "", text[a:b])
+            if len(part) >= 13 and check_digit(part[:-1]) == int(part[-1]):
+                return text[:a] + _card(text[a:b], part, key) + text[b:]
         return text
+    return _card(text, digits, key)
+
+
+def _card(text: str, digits: str, key: bytes) -> str:
     n = len(digits) - 1
-    body = f"{permuted(int(digits[:-1]), 10 ** n, key, kind):0{n}d}"
+    body = f"{permuted(int(digits[:-1]), 10 ** n, key, "card"):0{n}d}"
     return _refilled(text, body + str(check_digit(body)))
 
 

@@ -25,6 +25,14 @@ def test_formats_survive():
         assert private not in new
 
 
+def test_values_beside_other_numbers():
+    for text, private in (("4111 1111 1111 1111 12/27", "4111 1111 1111 1111"), ("4111-1111-1111-1111 123", "4111-1111-1111-1111"),
+                          ("12 4111111111111111 x", "4111111111111111"), ("at 1980-02-29T10:00", "1980-02-29"),
+                          ("call (614) 555-8001.", "555-8001"), ("614-555-8001", "555-8001"), ("030 1234 5678", "1234 5678")):
+        new, n = pseudonymised(text, KEY)
+        assert n == 1 and private not in new and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", text), (text, new)
+
+
 def test_invalid_values_stay():
     text = "4000123456789012 1980-02-31 300.1.1.1 v1.2.3.4.5 a@b"
     assert pseudonymised(text, KEY) == (text, 0)
