@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, contamination, phrases, ppm, pseudonyms, secrets, simhash, toxicity, url_templates, warc
+from . import alignment, bpe, collocations, contamination, languages, phrases, ppm, pseudonyms, secrets, simhash, toxicity, url_templates, warc
 from .tables import fold_of, read_table
 
 
@@ -87,3 +87,22 @@ def leaked_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Every secret in the documents that the forest keeps, with what it was assigned to and its probability."""
     docs = read_table(spark, folder, "documents")
     return secrets.fit(docs).secrets(secrets.findings(docs)).withColumnRenamed("id", "doc_id")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language, of phrases that occur 100 times or more."""
+    return collocations.collocations(read_table(spark, folder, "documents"), least=100, top=2000)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; fold 1 of 3 is held out of all learning."""
+    docs = read_table(spark, folder, "documents")
+    held_out = fold_of(F.col("doc_id"), 3) == 1
+    return languages.with_language(docs, languages.fit(docs.where(~held_out)), keep=["doc_id"]) \
+        .select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two public tokenizers cut every document. TOKENIZER_DIR names the tokenizers' folder."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.align(read_table(spark, folder, "documents"), *files)
