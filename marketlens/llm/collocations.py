@@ -27,7 +27,7 @@ from .text import LOWER, U64, pieces, xxh64
 LONGEST = 5
 UNKNOWN_LANGUAGE = "und"
 BUCKET_BITS = 27
-_PIECE = 8 << 20
+_PIECE = 2 << 20
 _BITMAP_BITS = 1 << 15  # of Spark's bitmap functions
 
 _SOLID = np.ones(256, dtype=bool)
