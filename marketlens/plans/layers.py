@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import etl, quality
-from ..schema import ANALYTICS_TABLES, RAW_TABLES, TableSpec, sql_type
+from ..schema import ANALYTICS_TABLES, RAW_TABLES, TableSpec, ddl, sql_type
 from ..runtime import materialize, parallelism
 from ..sources.csv import load_csv
 from ..sources.raw import RawTables, read_table, table_path
@@ -239,15 +239,11 @@ def read_analytics_layer(spark: SparkSession, warehouse: str) -> dict[str, DataF
 
 # Catalog ----------------------------------------------------------------------------
 
-def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {sql_type(f.dataType)}" for f in schema.fields)
-
-
 def create_raw_layer(spark: SparkSession, store: LayerStore, schemas: Mapping[str, T.StructType]) -> None:
     """Create the raw namespace and its nine tables if absent, and let the names read from this warehouse."""
     spark.sql("CREATE DATABASE IF NOT EXISTS raw")
     for name, schema in schemas.items():
-        spark.sql(f"CREATE TABLE IF NOT EXISTS raw.{name} ({_ddl(schema)}) USING parquet LOCATION '{store.raw(name)}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS raw.{name} ({ddl(schema)}) USING parquet LOCATION '{store.raw(name)}'")
         spark.sql(f"ALTER TABLE raw.{name} SET LOCATION '{store.raw(name)}'")
 
 

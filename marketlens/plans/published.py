@@ -3,12 +3,13 @@
 Layout under a root folder:
 
     tables/<table>/version=<v>/   the rows of one version
-    manifest/                     one row per published version
+    manifest/                     one row per version published from this folder
 
-Each table's name in the catalog is a view of the latest published version.
-Publishing appends one manifest row, which commits as one file, so every name
-switches at the same moment. A run stopped before that leaves a version
-folder that no reader looks at.
+Several folders, such as the warehouses of two sources, can publish under the
+same names. Which version the names show is kept once per namespace, in the
+session's shared folder. Publishing appends one row there, which commits as one
+file, so every name switches at the same moment, also from one folder to
+another. A run stopped before that leaves a version folder that no reader looks at.
 """
 
 from __future__ import annotations
@@ -22,7 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..runtime import checkpoint_root
+
 MANIFEST = T.StructType([T.StructField("version", T.StringType()), T.StructField("published_at", T.TimestampNTZType())])
+SHOWN = T.StructType([*MANIFEST.fields, T.StructField("root", T.StringType())])
+LATEST = "max_by(version, struct(published_at, version))"
 NO_ROWS = "none"
 
 
@@ -43,21 +48,40 @@ class PublishedTables:
     def folder(self, version: str, table: str) -> str:
         return f"{self.root}/tables/{table}/version={version}"
 
+    @property
+    def shown(self) -> str:
+        """Where the namespace keeps the versions that its names have shown."""
+        return f"{checkpoint_root(self.spark)}/marketlens/names/{self.namespace}"
+
     def create(self) -> None:
-        """Create the namespace and its tables, empty, if absent; published rows are kept.
+        """Create the namespace and its tables, empty, if absent.
 
-        Names that another root published before now read from this one.
+        Published rows are kept, whichever folder they come from. One run at a
+        time may create or publish in a namespace; readers may go on meanwhile.
         """
         empty = lambda schema: self.spark.createDataFrame([], schema).write.mode("ignore")
         empty(MANIFEST).parquet(self.manifest)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace}")
+        empty(SHOWN).parquet(self.shown)
         for name, schema in self.schemas.items():
             empty(schema).parquet(self.folder(NO_ROWS, name))
+        last = self.spark.read.schema(SHOWN).parquet(self.shown).agg(F.max_by("root", F.struct("published_at", "version"))).first()[0]
+        # A name reads the folder shown now and this one. Only the version that
+        # is shown has rows, so replacing the views one by one changes nothing.
+        roots = [self.root] + ([last] if last not in (None, self.root) and self._is_there(last) else [])
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace}")
+        for name, schema in self.schemas.items():
             columns = ", ".join(f"`{f.name}`" for f in schema.fields)
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {self.namespace}.{name} AS SELECT {columns} "
-                f"FROM parquet.`{self.root}/tables/{name}` WHERE version = "
-                f"(SELECT max_by(version, struct(published_at, version)) FROM parquet.`{self.manifest}`)")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.namespace}.{name} AS " + " UNION ALL ".join(
+                f"SELECT {columns} FROM parquet.`{root}/tables/{name}` "
+                f"WHERE version = (SELECT {LATEST} FROM parquet.`{self.shown}`)" for root in roots))
+
+    def _is_there(self, root: str) -> bool:
+        try:
+            return all(self.spark.read.parquet(f"{root}/tables/{name}").columns for name in self.schemas)
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
 
     def write(self, version: str, name: str, rows: DataFrame) -> DataFrame:
         """Write one table of an unpublished version and return it as written."""
@@ -69,9 +93,10 @@ class PublishedTables:
 
     def publish(self, version: str) -> None:
         """Let every name read ``version``, whose tables must all be written."""
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        self.spark.createDataFrame([(version, now)], MANIFEST).coalesce(1).write.mode("append").parquet(self.manifest)
         self.create()
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        for row, schema, folder in (((version, now), MANIFEST, self.manifest), ((version, now, self.root), SHOWN, self.shown)):
+            self.spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(folder)
 
     def current(self) -> str | None:
         """The latest published version, or None before the first one."""

@@ -316,3 +316,8 @@ DOCUMENTED_FLAG_COUNTS = {
 def sql_type(dt: T.DataType) -> str:
     """Lower-case SQL type name, e.g. 'decimal(12,2)' or 'timestamp_ntz'."""
     return dt.simpleString().lower()
+
+
+def ddl(schema: T.StructType) -> str:
+    """The columns as SQL writes them in a table definition."""
+    return ", ".join(f"`{f.name}` {sql_type(f.dataType)}" for f in schema.fields)

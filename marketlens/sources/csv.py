@@ -4,19 +4,19 @@ text-to-timestamp coercion.
 Fixed-schema loads follow the source files' conventions: a header line, comma
 delimiter, fields bound by position, quotes escaped by doubling, and only an
 unquoted empty field read as NULL (a quoted empty string stays empty). A
-value that does not fit its type fails the load. Review comments may span
-lines, so that one source is read in multi-line mode; such a file cannot be
-split across tasks, which is why the raw layer stores Parquet once loaded.
+value that does not fit its type fails the load. Fields may hold line breaks:
+``csv_records`` finds the records of such files while many tasks share a file;
+``load_csv`` reads them with Spark's multi-line mode, one task per file.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..schema import TableSpec
+from ..schema import TableSpec, ddl
 
 # Sources whose text fields may hold line breaks.
 MULTILINE_SOURCES = frozenset({"raw_reviews"})
@@ -64,3 +64,50 @@ def parse_timestamps(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.trim(F.col(c)).try_cast("timestamp_ntz").alias(c) if c in wanted else F.col(c)
         for c in df.columns
     ])
+
+
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each record of the CSV files under ``path`` as one text, without each file's header line.
+
+    A quoted field may hold line breaks, so a record can span lines, yet many
+    tasks read one file in blocks. A line with an odd number of quotes opens or
+    closes such a record. Counting these lines, first per block and then within
+    the blocks that have any, tells every line's place: an even number before it
+    means that it begins a record, and half the number names the record. Blocks
+    without such lines are neither sorted nor moved.
+    """
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"), (quotes % 2).alias("odd"))
+    earlier = Window.unboundedPreceding, -1
+    blocks = lines.groupBy("file", "block").agg(F.sum("odd").alias("in_block")).select("file", "block", "in_block", F.coalesce(
+        F.sum("in_block").over(Window.partitionBy("file").orderBy("block").rowsBetween(*earlier)), F.lit(0)).alias("before_block"))
+    placed = lines.join(blocks, ["file", "block"])
+    plain = (F.col("block") > 0) & (F.col("in_block") == 0) & (F.col("before_block") % 2 == 0)
+
+    order = Window.partitionBy("file", "block").orderBy("line")
+    sorted_lines = placed.where(~plain).select(
+        "file", "block", "line", "value", "odd", F.row_number().over(order).alias("nth"),
+        (F.col("before_block") + F.coalesce(F.sum("odd").over(order.rowsBetween(*earlier)), F.lit(0))).alias("before")) \
+        .where((F.col("block") > 0) | (F.col("nth") > 1))
+    whole = (F.col("before") % 2 == 0) & (F.col("odd") == 0)
+    joined = sorted_lines.where(~whole).groupBy("file", F.floor(F.col("before") / 2)).agg(
+        F.array_sort(F.collect_list(F.struct("block", "line", "value")))["value"].alias("lines"))
+    records = placed.where(plain).select("value").union(sorted_lines.where(whole).select("value")) \
+        .union(joined.select(F.array_join("lines", "\n")))
+    # A file written with \r\n leaves \r behind the last field.
+    return records.select(F.regexp_replace("value", r"\r\z", "").alias("record")).where(F.col("record") != "")
+
+
+def parse_records(records: DataFrame, spec: TableSpec) -> DataFrame:
+    """Typed rows of ``csv_records`` in the columns of ``spec``, bound by position.
+
+    ``malformed`` holds the record's text where a value does not fit its column's
+    type or the number of fields is wrong, else NULL.
+    """
+    parsed = F.from_csv("record", f"{ddl(spec.schema)}, malformed string", {
+        "sep": ",", "quote": '"', "escape": '"', "nullValue": _UNUSED_NULL, "emptyValue": "", "multiLine": "true",
+        "maxCharsPerColumn": "-1", "columnNameOfCorruptRecord": "malformed",
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"})
+    return records.select(parsed.alias("row")).select("row.*")

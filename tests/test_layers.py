@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import etl
 from marketlens.plans import layers
+from marketlens.plans.published import PublishedTables
 from marketlens.schema import RAW_ORDERS, RAW_SELLERS, RAW_TABLES
 from marketlens.sources.csv import load_csv, parse_timestamps
 from marketlens.sources.raw import read_raw
@@ -171,3 +172,40 @@ def test_parse_timestamps_turns_bad_text_into_null(spark):
     got = {r["id"]: r["t"] for r in parse_timestamps(df, ["t"]).collect()}
     assert got == {"a": dt.datetime(2018, 1, 2, 3, 4, 5), "b": dt.datetime(2018, 1, 2, 3, 4, 5),
                    "c": None, "d": None}
+
+
+def test_names_never_mix_two_sources(spark, scratch):
+    """While a second folder publishes, all names show rows of one folder."""
+    schemas = {n: RAW_SELLERS.schema for n in ("one", "two", "three")}
+
+    def rows(of):
+        return spark.createDataFrame([(of, 1, None, None)], RAW_SELLERS.schema)
+
+    def shown():
+        return {r.seller_id for n in schemas for r in spark.table(f"mixed.{n}").collect()}
+
+    first, second = (PublishedTables(spark, os.path.join(scratch, f), "mixed", schemas) for f in ("a", "b"))
+    for layer, version in ((first, "v1"), (second, "v2")):
+        for name in schemas:
+            layer.write(version, name, rows(version))
+    first.publish("v1")
+    assert shown() == {"v1"}
+    second.create()  # listing another folder leaves the published rows readable
+    assert shown() == {"v1"}
+    seen, sql = [], spark.sql
+
+    class Watched:
+        """The session, looking at all names after each statement."""
+        def __getattr__(self, name):
+            return getattr(spark, name)
+
+        def sql(self, text):
+            out = sql(text)
+            seen.append(shown())
+            return out
+
+    second.spark = Watched()
+    second.publish("v2")
+    assert shown() == {"v2"} and len(seen) == 4 and all(s == {"v1"} for s in seen)
+    first.create()
+    assert shown() == {"v2"} and first.current() == "v1"
