@@ -330,3 +330,66 @@ def churn_explanations(model: PipelineModel, data: DataFrame) -> DataFrame:
                            F.posexplode(F.array_sort(F.array(*factors))).alias("place", "f"))
     return ranked.select("customer_unique_id", "churn_probability", (F.col("place") + 1).cast("int").alias("factor_rank"),
                          "f.factor", "f.contribution", "f.explanation")
+
+
+def churn_window_validation(orders: DataFrame) -> DataFrame:
+    """After each number of silent days, how likely is a customer still to return?
+
+    Every purchase date of a person starts a wait for the next one. Waits without
+    a next purchase are open at the latest purchase date and count only as long as
+    they were observed (the product-limit estimate), so recent customers are not
+    taken for lost ones. A churn window is right where ``later_return_share``, the
+    share of those still silent who come back within the days observed, is small.
+    The windows without a partition run over one row per day of the calendar.
+    """
+    dates = _dated_orders(orders).select("customer_unique_id", "_date").distinct()
+    following = F.lead("_date").over(Window.partitionBy("customer_unique_id").orderBy("_date"))
+    waits = dates.withColumn("_next", following).select(
+        F.datediff(F.coalesce("_next", reference_date(orders)), "_date").alias("silent_days"), F.col("_next").isNotNull().alias("_ended"))
+    lengths = waits.groupBy("silent_days").agg(F.count("*").alias("_waits"), F.count_if("_ended").alias("returns"))
+    days = lengths.agg(F.max("silent_days").alias("_longest")).where(F.col("_longest").isNotNull()) \
+        .select(F.explode(F.sequence(F.lit(0), "_longest")).alias("silent_days"))
+    by_day = Window.orderBy("silent_days")
+    all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    table = days.join(lengths, "silent_days", "left").na.fill(0, ["_waits", "returns"]) \
+        .withColumn("waiting", F.sum("_waits").over(by_day.rowsBetween(0, Window.unboundedFollowing))) \
+        .withColumn("still_silent_share", F.product(1 - F.col("returns") / F.col("waiting")).over(
+            by_day.rowsBetween(Window.unboundedPreceding, 0)))
+    last = F.last("still_silent_share").over(all_days)
+    return table.select(F.col("silent_days").cast("int").alias("silent_days"), "waiting", "returns", "still_silent_share",
+                        (1 - F.try_divide(last, "still_silent_share")).alias("later_return_share"))
+
+
+def customer_churn_features(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame,
+                            window_days: int = RISK_DAYS) -> DataFrame:
+    """Plain customer figures at the cutoff, with the later outcome as ``label``, for any model.
+
+    The cutoff is ``window_days`` before the latest delivered purchase date. Only
+    delivered orders bought, deliveries made and reviews answered on or before it
+    count, so nothing later changes a feature. Items, payments and reviews are
+    reduced per order before they meet the person.
+    """
+    cut = F.date_sub(reference_date(orders), window_days)
+    dated = dated_delivered(orders).select(
+        "order_id", "customer_unique_id", F.col(PURCHASE).cast("date").alias("_date"), cut.alias("_cut"),
+        F.col("order_delivered_customer_date").cast("date").alias("_delivered"),
+        F.col("order_estimated_delivery_date").cast("date").alias("_estimated"))
+    later = dated.where(F.col("_date") > F.col("_cut")).select("customer_unique_id").distinct().withColumn("_back", F.lit(0))
+    per_order = items.groupBy("order_id").agg(F.count("*").alias("_units"), F.sum(item_revenue()).alias("_revenue"))
+    paid = payments.groupBy("order_id").agg(F.sum("payment_value").alias("_paid"), F.max("payment_installments").alias("_installments"))
+    scored = reviews.where(F.col("review_score").between(1, 5) & (F.col("review_answer_timestamp").cast("date") <= cut)) \
+        .groupBy("order_id").agg(F.sum("review_score").alias("_score"), F.count("*").alias("_reviews"))
+    known = dated.where(F.col("_date") <= F.col("_cut"))
+    for part in (per_order, paid, scored):
+        known = known.join(part, "order_id", "left")
+    late = (F.col("_delivered") <= F.col("_cut")) & (F.col("_delivered") > F.col("_estimated"))
+    none = F.lit(0)
+    people = known.groupBy("customer_unique_id").agg(
+        F.count("*").alias("orders"), F.coalesce(F.sum("_units"), none).alias("units"),
+        F.coalesce(F.sum("_revenue"), none).cast("double").alias("revenue"),
+        F.datediff(F.max("_cut"), F.max("_date")).alias("recency_days"),
+        F.datediff(F.max("_date"), F.min("_date")).alias("lifetime_days"),
+        F.coalesce(F.sum("_paid"), none).cast("double").alias("payment_value"),
+        F.max("_installments").alias("max_installments"), F.count_if(late).alias("late_deliveries"),
+        ratio(F.sum("_score"), F.sum("_reviews")).alias("avg_review_score"))
+    return people.join(later, "customer_unique_id", "left").withColumn("label", F.coalesce("_back", F.lit(1))).drop("_back")

@@ -160,6 +160,17 @@ def seller_delivery_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
     return delivery.seller_delivery_performance(m.fact_orders, m.fact_order_items, m.raw.sellers)
 
 
+def delivery_time_by_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return delivery.delivery_time_by_distance(m.fact_orders, m.fact_order_items, m.raw.orders, m.raw.customers, m.raw.sellers,
+                                              geolocation.geolocation_centroids(m.raw.geolocation))
+
+
+def revenue_change_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return products.revenue_change_drivers(m.fact_orders, m.fact_order_items, m.dim_product)
+
+
 def payment_mix_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = model(spark, raw_dir)
     return payments.payment_mix_by_month(m.fact_orders, m.fact_payments)
@@ -184,6 +195,15 @@ def churn_probability(spark: SparkSession, raw_dir: str) -> DataFrame:
     return churn.churn_probability(m.fact_orders, m.fact_order_items, m.raw.payments, m.raw.reviews)
 
 
+def churn_window_validation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return churn.churn_window_validation(model(spark, raw_dir).fact_orders)
+
+
+def customer_churn_features(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return churn.customer_churn_features(m.fact_orders, m.fact_order_items, m.fact_payments, m.fact_reviews)
+
+
 def churn_model_evaluation(spark: SparkSession, raw_dir: str) -> DataFrame:
     return churn.churn_model_evaluation(churn_probability(spark, raw_dir))
 
