@@ -2,8 +2,8 @@
 
 ``raw_dir`` holds the nine raw tables as Parquet (``<raw_dir>/<table>.parquet``).
 Each job reads them lazily with their fixed schemas, derives the analytics
-tables it needs, and returns the lazy result; nothing runs until the caller
-acts on it.
+tables it needs and returns the result. Most results are lazy; jobs that rank,
+take exact quantiles, fit a model or write tables run Spark work first.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import (
-    assessment, churn, customers, delivery, etl, geolocation, insights, payments, products, profiling, quality,
-    sales,
+    assessment, churn, cities, customers, delivery, etl, forecast, geolocation, insights, payments, products, profiling, quality,
+    sales, segments,
 )
 from ..runtime import work_dir
 from ..sources.raw import read_raw
@@ -180,6 +180,11 @@ def geolocation_centroids(spark: SparkSession, raw_dir: str) -> DataFrame:
     return geolocation.geolocation_centroids(read_raw(spark, raw_dir).geolocation)
 
 
+def city_standardization(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = read_raw(spark, raw_dir)
+    return cities.city_standardization(raw.customers, raw.sellers, raw.geolocation)
+
+
 def cohort_lifetime_value(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = model(spark, raw_dir)
     return insights.cohort_lifetime_value(m.fact_orders, m.fact_order_items)
@@ -195,6 +200,19 @@ def churn_probability(spark: SparkSession, raw_dir: str) -> DataFrame:
     return churn.churn_probability(m.fact_orders, m.fact_order_items, m.raw.payments, m.raw.reviews)
 
 
+def customer_value_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    m = model(spark, raw_dir)
+    return forecast.customer_value_forecast(m.fact_orders, m.fact_order_items, m.raw.payments, m.raw.reviews)
+
+
+def automatic_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Everyone's segment. The mean fit of each number of segments tried is kept in the job's folder, under ``tried``."""
+    m = model(spark, raw_dir)
+    found, tried = segments.automatic_segments(customers.customer_behavior(m.fact_orders, m.fact_order_items))
+    tried.coalesce(1).write.mode("overwrite").parquet(f"{work_dir(spark, 'automatic_segments', raw_dir)}/tried")
+    return found
+
+
 def churn_window_validation(spark: SparkSession, raw_dir: str) -> DataFrame:
     return churn.churn_window_validation(model(spark, raw_dir).fact_orders)
 
