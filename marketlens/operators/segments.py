@@ -61,21 +61,22 @@ def grid_centres(points: np.ndarray, people: np.ndarray) -> Centres:
     return found
 
 
-def _squared(features: list[Column], centre: np.ndarray) -> Column:
-    return sum(((f - F.lit(float(c))) * (f - F.lit(float(c))) for f, c in zip(features, centre)), F.lit(0.0))
+# Distances are written as SQL text: hundreds of column objects would take longer to build than to run.
 
+def _apart(centres: np.ndarray) -> str:
+    """The squared distances from the features ``x0``, ``x1``, ``x2`` to each centre, as an array."""
+    return "array(" + ", ".join(" + ".join(f"pow(x{i} - ({float(v)!r}D), 2)" for i, v in enumerate(c)) for c in centres) + ")"
 
-def _nearest(features: list[Column], centres: np.ndarray) -> Column:
+
+def _nearest(centres: np.ndarray) -> Column:
     """Number of the nearest centre, from 0; the first of equally near ones."""
-    return F.array_min(F.array(*[F.struct(_squared(features, c).alias("d"), F.lit(i).alias("i")) for i, c in enumerate(centres)]))["i"]
+    return F.expr(f"array_min(transform({_apart(centres)}, (d, i) -> struct(d, i))).i")
 
 
-def _fit_of(features: list[Column], segment: Column, means: np.ndarray) -> Column:
+def _fit_of(segment: str, means: np.ndarray) -> Column:
     """(b - a) / max(a, b): squared distance a to the own segment's mean, b to the nearest other one."""
-    apart = F.array(*[_squared(features, m) for m in means])
-    own = F.get(apart, segment)
-    other = F.array_min(F.transform(apart, lambda d, i: F.when(i != segment, d)))
-    return F.coalesce(F.try_divide(other - own, F.greatest(own, other)), F.lit(0.0))
+    own, other = f"get({_apart(means)}, {segment})", f"array_min(transform({_apart(means)}, (d, i) -> if(i = {segment}, null, d)))"
+    return F.expr(f"coalesce(try_divide({other} - {own}, greatest({own}, {other})), 0D)")
 
 
 def automatic_segments(behavior: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -97,7 +98,7 @@ def automatic_segments(behavior: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     mean = [int(s) / n for s in sums]
     scale = [1 / s if s else 0.0 for s in spread]
-    features = [(F.col(f) - F.lit(m)) * F.lit(s) for f, m, s in zip(FEATURES, mean, scale)]
+    people = people.select("*", *[((F.col(f) - F.lit(m)) * F.lit(s)).alias(f"x{i}") for i, (f, m, s) in enumerate(zip(FEATURES, mean, scale))])
     cell = [F.floor((F.col(f) - a) * GRID / (b - a + 1)).alias(f"_{f}") for f, a, b in zip(FEATURES, low, high)]
 
     def averages(rows: DataFrame, by: list) -> dict:
@@ -111,7 +112,7 @@ def automatic_segments(behavior: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     def assigned(centres: Centres) -> DataFrame:
         """Each person with their segment at every number of segments."""
-        return people.select("*", F.inline(F.array(*[F.struct(F.lit(k).alias("k"), _nearest(features, c).alias("segment"))
+        return people.select("*", F.inline(F.array(*[F.struct(F.lit(k).alias("k"), _nearest(c).alias("segment"))
                                                      for k, c in centres.items()])))
 
     def means(centres: Centres) -> Centres:
@@ -120,9 +121,10 @@ def automatic_segments(behavior: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     centres = means(centres)
     final = means(centres)
-    per_count = people.select(*[F.avg(_fit_of(features, _nearest(features, centres[k]), final[k])) for k in final]).first()
+    placed = people.select("*", *[_nearest(c).alias(f"in_{k}") for k, c in centres.items()])
+    per_count = placed.select(*[F.avg(_fit_of(f"in_{k}", m)) for k, m in final.items()]).first()
     fits = [(k, float(f)) for k, f in zip(final, per_count)]
     best = max(fits, key=lambda x: (round(x[1], 9), -x[0]))[0]
-    segment = _nearest(features, centres[best])
-    return people.select("customer_unique_id", (segment + 1).cast("int").alias("segment"), _fit_of(features, segment, final[best]).alias("fit")), \
+    segment = f"in_{best}"
+    return placed.select("customer_unique_id", (F.col(segment) + 1).cast("int").alias("segment"), _fit_of(segment, final[best]).alias("fit")), \
         people.sparkSession.createDataFrame(fits, tried.schema)
