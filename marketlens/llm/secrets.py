@@ -7,8 +7,8 @@ at the candidate's length and kinds of characters, how usual its character
 transitions are, how much of it a dictionary covers, the path or source of the
 text, and the words beside the candidate. All steps are DataFrame expressions.
 
-The forest, its dictionary and its transition table are fitted on a bounded
-sample of texts. Labelled findings may be given. Without any, clear cases serve
+Its dictionary and transition table are counted over all texts; the forest
+learns from a bounded number of findings. Labelled ones may be given. Without any, clear cases serve
 as labels: mixed tokens assigned to a name such as ``token`` or ``password``
 against tokens made of letters or digits alone. Each is also learnt from in a
 shortened form, so that a short password is not harmless for its length.
@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from .tables import saved, unused_name
 
 LEAST_LENGTH = 20
-SAMPLE_TEXTS = 4000
 SAMPLE_FINDINGS = 20_000
 DICTIONARY_WORDS = 1000
 TREES, DEPTH = 15, 5
@@ -37,11 +36,12 @@ MASK = "[SECRET]"
 _ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789"
 _TOKEN = f"[A-Za-z0-9+/_-]{{{LEAST_LENGTH},}}+={{0,2}}"
 _NAMES = "(?i)(token|secret|passw|passphrase|passcode|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth(?!or)|credential)"
-_NAMED = rf"""(?i:{_NAMES[4:]})[A-Za-z0-9_-]{{0,30}}+["']?\s{{0,3}}(?:=>|:=|[=:])\s{{0,3}}"""
-_ASSIGNED = rf"(?:\b[A-Za-z0-9_-]{{0,30}}?)?{_NAMED}"
-_QUOTED = "|".join(rf"{q}[^{q}\\\n]*+(?:\\.[^{q}\\\n]*+){{0,99}}{q}" for q in "\"'")
+_NAMED = rf"""(?i:{_NAMES[4:]})[A-Za-z0-9_-]*+["']?\s*+(?:=>|:=|[=:])\s*+"""
+_ASSIGNED = rf"(?:(?<![A-Za-z0-9_-])[A-Za-z0-9_-]*?)?{_NAMED}"
+# Up to the first quote on the line that has no backslash, or an even number of them, before it.
+_QUOTED = "|".join(rf"{q}[^\n]*?(?<!\\)(?:\\\\)*+{q}" for q in "\"'")
 _VALUE = rf"""(?:{_QUOTED}|["']?[^\s"']*[^\s"',;.)\]}}])"""
-_LONG = rf"""(?<![A-Za-z0-9+/_-])(?:[A-Za-z_]{{2,30}}+["']?\s{{0,3}}[=:]\s{{0,3}}["']?)?{_TOKEN}"""
+_LONG = rf"""(?<![A-Za-z0-9+/_-])(?:[A-Za-z_]{{2,}}+["']?\s*+[=:]\s*+["']?)?{_TOKEN}"""
 _CANDIDATE = f"{_ASSIGNED}{_VALUE}|{_LONG}"
 _FEATURES = ["length", "digits", "upper", "changes", "hex", "usual", "covered", "assigned", "named", "sample_path"]
 
@@ -57,7 +57,7 @@ def findings(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str
     assigned = value != F.col("found")
     return found.select(
         "id", "path", F.when(assigned, F.regexp_extract("found", "^[A-Za-z0-9_-]+", 0)).otherwise(
-            F.regexp_extract("found", r"^([A-Za-z_]{2,30})[\"']?\s{0,3}[=:]", 1)).alias("name"),
+            F.regexp_extract("found", r"^([A-Za-z_]{2,})[\"']?\s*[=:]", 1)).alias("name"),
         F.when(assigned, F.regexp_replace(value, "^[\"']|[\"']$", "")).otherwise(
             F.regexp_extract("found", f"({_TOKEN})$", 1)).alias("token")).where("token != ''")
 
@@ -110,16 +110,15 @@ class SecretModel:
 
 
 def fit(docs: DataFrame, labelled: DataFrame | None = None, key: str = "doc_id", text: str = "text",
-        path: str = "source", sample_texts: int = SAMPLE_TEXTS, sample_findings: int = SAMPLE_FINDINGS) -> SecretModel:
-    """Fit on about ``sample_texts`` texts and ``sample_findings`` findings, each drawn by hash.
+        path: str = "source", sample_findings: int = SAMPLE_FINDINGS) -> SecretModel:
+    """Count words and letter pairs over all texts, and fit on about ``sample_findings`` findings drawn by hash.
 
     ``labelled`` has the columns of ``findings`` and ``label`` (0 or 1).
     """
     draw = lambda column, n, total: F.pmod(F.xxhash64(column), F.lit(1_000_000)) < math.ceil(1e6 * min(1.0, n / max(1, total)))
-    sample = docs.where(draw(F.col(key), sample_texts, docs.count()))
-    words = sample.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit("[a-z]{3,19}"), F.lit(0))).alias("word")) \
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit("[a-z]{3,19}"), F.lit(0))).alias("word")) \
         .groupBy("word").agg(F.count("*").alias("n"))
-    words = saved(words, "sample-words")
+    words = saved(words, "corpus-words")
     dictionary = [r.word for r in words.orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS).collect()]
     pairs = words.select("n", F.explode(F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substr("word", i, F.lit(2)))).alias("pair"))
     width = len(_ALPHABET) + 1
@@ -129,7 +128,7 @@ def fit(docs: DataFrame, labelled: DataFrame | None = None, key: str = "doc_id",
     rows = [counts[i:i + width] for i in range(0, len(counts), width)]
     model = SecretModel(None, dictionary, [math.log(n / sum(row)) for row in rows for n in row])
     if labelled is None:
-        labelled = clear_cases(findings(docs, key, text, path))
+        labelled = clear_cases(saved(findings(docs, key, text, path), "findings"))
     labelled = saved(labelled, "labelled-findings")
     sizes = {r.label: r.n for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(sizes) < 2:

@@ -51,5 +51,12 @@ def test_masks_short_passwords_with_any_characters(spark):
     docs = spark.createDataFrame([(i, f"see {v} and xx9!kQ2", "mail") for i, v in enumerate(values)], "doc_id long, text string, source string")
     got = {r.doc_id: r.text for r in secrets.mask_secrets(docs, model).collect()}
     assert [got[i] for i in range(len(values))] == [f"see {m} and xx9!kQ2" for m in masks]
+    # Long names, wide gaps, a value on the next line, and many escapes.
+    far = ['secret_key_for_the_production_database_server = "Winter2024!"', "password:\n        Winter2024!", 'pwd     =     "x9!kQ2"',
+           'token = "' + r'\"a7' * 3000 + '"']
+    docs = spark.createDataFrame([(i, v, "mail") for i, v in enumerate(far)], "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in secrets.mask_secrets(docs, model).collect()}
+    assert [got[i] for i in range(4)] == ['secret_key_for_the_production_database_server = "[SECRET]"', "password:\n        [SECRET]",
+                                          'pwd     =     "[SECRET]"', 'token = "[SECRET]"']
     harmless = spark.createDataFrame([(1, "author: Smith7 wrote it", "mail")], "doc_id long, text string, source string")
     assert secrets.findings(harmless).count() == 0
