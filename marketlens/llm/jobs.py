@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,9 +78,9 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal numbers, dates and addresses replaced by pseudonyms.
 
-    PSEUDONYM_KEY holds the secret key; without it the pseudonyms are stable but anyone can undo them.
+    PSEUDONYM_KEY holds the secret key; without it each run draws a key of its own, which is then lost.
     """
-    key = os.environ.get("PSEUDONYM_KEY", "marketlens")
+    key = os.environ.get("PSEUDONYM_KEY") or token_hex(32)
     return pseudonyms.pseudonymise(read_table(spark, folder, "documents"), key, keep=["doc_id"])
 
 

@@ -32,6 +32,10 @@ NUMBER = re.compile(r"""
     )(?:(?![\w]|\.\d)|(?<=-\d\d)(?=T\d\d))""", re.X | re.A)
 
 
+# Country codes of one and two digits; all others have three.
+SHORT_CODES = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}|)")
+
+
 def permuted(value: int, size: int, key: bytes, kind: str) -> int:
     """A keyed permutation of ``range(size)``: Feistel rounds over its bits, repeated while outside the range."""
     bits = max(2, (size - 1).bit_length())
@@ -81,9 +85,10 @@ def _number(found: re.Match, key: bytes) -> str:
             return text
         return ".".join(map(str, permuted(int.from_bytes(bytes(parts), "big"), 1 << 32, key, kind).to_bytes(4, "big")))
     if kind in ("phone", "national"):
-        country = re.match(r"\+\d{1,3}(?=[ -(])|\+\d|", text).group()
-        own = digits[max(0, len(country) - 1):]
-        return country + _refilled(text[len(country):], f"{permuted(int(own), 10 ** len(own), key, kind):0{len(own)}d}")
+        # What stands before a person's own number stays: the country code, or the 0 in its place.
+        before = SHORT_CODES.match(text).group() if kind == "phone" else "0" if text[0] == "0" else ""
+        own = digits[len(before.lstrip("+")):]
+        return before + _refilled(text[len(before):], f"{permuted(int(own), 10 ** len(own), key, 'phone'):0{len(own)}d}")
     if check_digit(digits[:-1]) != int(digits[-1]):
         # Other numbers may stand beside the card: its date, its code, a count.
         borders = [m.start() for m in re.finditer("[ -]", text)]
@@ -141,7 +146,8 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", out: str = "safe
     """``docs`` with each whole text's pseudonymised form and the number of values replaced.
 
     ``key`` is the secret; the same key gives the same pseudonyms in every run.
-    NULL counts as empty.
+    NULL counts as empty. ``keep`` names the columns to carry along (default: all);
+    ``out`` and ``count`` must not be among them.
     """
     secret = hashlib.sha256(key.encode()).digest()
 

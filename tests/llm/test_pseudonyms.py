@@ -33,6 +33,17 @@ def test_values_beside_other_numbers():
         assert n == 1 and private not in new and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", text), (text, new)
 
 
+def test_one_number_written_in_many_ways():
+    digits = lambda text: re.sub(r"\D", "", pseudonymised(text, KEY)[0])
+    for code, own, written in (
+            ("1", "6145558001", ["+1 614 555 8001", "+1-614-555-8001", "+1 (614) 555-8001", "+16145558001", "(614) 555-8001", "614-555-8001"]),
+            ("44", "2079460958", ["+44 20 7946 0958", "+44-20-7946-0958", "+442079460958", "020 7946 0958"]),
+            ("351", "212345678", ["+351 21 234 5678", "+351-21-234-5678"])):
+        made = {digits(w).removeprefix(code if w[0] == "+" else "0" if w[0] == "0" else "") for w in written}
+        assert len(made) == 1 and made != {own}
+        assert all(pseudonymised(w, KEY)[0].startswith("+" + code) for w in written if w[0] == "+")
+
+
 def test_invalid_values_stay():
     text = "4000123456789012 1980-02-31 300.1.1.1 v1.2.3.4.5 a@b"
     assert pseudonymised(text, KEY) == (text, 0)
