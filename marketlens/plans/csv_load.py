@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,11 +24,11 @@ def csv_source_load(spark: SparkSession, source_dir: str, target: str) -> DataFr
     layer, version = PublishedTables(spark, target, "source", {n: s.schema for n, s in RAW_TABLES.items()}), new_version()
     reports = []
     for name, spec in RAW_TABLES.items():
-        seen = Observation()
-        rows = parse_records(csv_records(spark, f"{source_dir.rstrip('/')}/{name}.csv"), spec) \
-            .observe(seen, F.count("malformed").alias("malformed"))
-        loaded = layer.write(version, name, rows.drop("malformed"))
-        if seen.get["malformed"]:
+        # The files also hold the parser's column of malformed records. Readers don't
+        # see it, and in a table that stays it is NULL throughout.
+        loaded = layer.write(version, name, parse_records(csv_records(spark, f"{source_dir.rstrip('/')}/{name}.csv"), spec))
+        written = spark.read.schema("malformed string").parquet(layer.folder(version, name))
+        if not written.where(F.col("malformed").isNotNull()).isEmpty():
             loaded = layer.write(version, name, spark.createDataFrame([], spec.schema))
         reports.append(_columns_loaded(name, loaded))
     layer.publish(version)
