@@ -6,16 +6,16 @@ order. Spark evaluates an unpartitioned window in one task, and the exact
 so neither survives a table with billions of rows. Both helpers here use the
 same plan instead:
 
-1. count rows per distinct value (a partial aggregate, so a value that holds
-   a third of all rows collapses to one row per map task before the shuffle);
-2. split the distinct values into ordered buckets at approximate quantiles
-   of the distinct values, a fixed-size array computed by one aggregate;
-3. take running counts inside each bucket (a window partitioned by bucket,
-   so buckets sort in parallel and are of about equal size);
-4. add each bucket's offset, the rows of all buckets ahead of it, from a
-   table whose size is bounded by the number of buckets.
-
-The results are exact: the buckets only decide which task sorts which value.
+1. count rows per group and distinct value (a partial aggregate, so a value
+   that holds a third of all rows collapses to one row per map task before
+   the shuffle);
+2. range-partition the counts by group and value: the partitions are of about
+   equal size, and a very large group is spread over many of them;
+3. take running counts inside each group's part of a partition;
+4. add the rows of the group's earlier partitions, from a table with at most
+   one row more per group than there are partitions.
+
+The results are exact: the partitions only decide which task sorts which value.
 """
 
 from __future__ import annotations
@@ -27,16 +27,27 @@ from pyspark.sql import functions as F
 
 from ..runtime import materialize, parallelism
 
-_SKETCH_ACCURACY = 10_000
 
+def _positions(counts: DataFrame, groups: list[str], order: list[Column], buckets: int | None) -> DataFrame:
+    """``counts`` (a row per group and value, ``_n`` rows each) with ``_start`` and ``_count``.
 
-def _bucket_probs(buckets: int) -> list[float]:
-    return [i / buckets for i in range(1, buckets)]
-
-
-def _bucket_of(value: Column, bounds: Column) -> Column:
-    """Number of bucket bounds strictly below the value: monotone in the value."""
-    return F.size(F.filter(bounds, lambda b: b < value))
+    ``_start`` is the number of the group's rows that come before the value in
+    ``order``, ``_count`` the number of all its rows.
+    """
+    buckets = max(2, buckets or parallelism(counts.sparkSession))
+    # Kept, because both uses below must see the same partitions.
+    placed = materialize(counts.repartitionByRange(buckets, *groups, *order).withColumn("_b", F.spark_partition_id()))
+    part = [*groups, "_b"]
+    inside = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy(*groups)
+    earlier = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(*part).agg(F.sum("_n").alias("_bn")).select(
+        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(part)],
+        F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_off"), F.sum("_bn").over(group).alias("_count"))
+    same = [F.col(c).eqNullSafe(F.col(f"_o{i}")) for i, c in enumerate(part)]
+    return placed.withColumn("_before", F.coalesce(F.sum("_n").over(inside), F.lit(0))) \
+        .join(offsets, same).withColumn("_start", F.col("_off") + F.col("_before")) \
+        .drop("_b", "_before", "_off", *[f"_o{i}" for i in range(len(part))])
 
 
 def desc_rank(df: DataFrame, value: str, out: str, buckets: int | None = None) -> DataFrame:
@@ -52,57 +63,25 @@ def desc_rank(df: DataFrame, value: str, out: str, buckets: int | None = None) -
 def desc_ranks(df: DataFrame, ranks: dict[str, str], buckets: int | None = None) -> DataFrame:
     """``desc_rank`` for several value columns at once (value column → rank column).
 
-    The input is read several times per rank (value counts, bucket bounds,
-    join back), so it is materialized once first. The sort is spread over
+    All ranks come from one table of value counts, in which each row fills the
+    column of its own rank only. The input is read for the counts and for the
+    join back, so it is materialized once first. The sort is spread over
     ``buckets`` tasks (default: the shuffle parallelism).
     """
-    buckets = max(2, buckets or parallelism(df.sparkSession))
     df = materialize(df)
+    held = [f"_v{i}" for i in range(len(ranks))]
+    of_rank = lambda i: F.struct(F.lit(i).alias("_rank"), *[
+        (F.col(v) if i == j else F.lit(None).cast(df.schema[v].dataType)).alias(h) for j, (v, h) in enumerate(zip(ranks, held))])
+    counts = df.select(F.inline(F.array(*[of_rank(i) for i in range(len(ranks))]))) \
+        .groupBy("_rank", *held).agg(F.count(F.lit(1)).alias("_n"))
+    placed = _positions(counts, ["_rank"], [F.col(h).desc_nulls_first() for h in held], buckets)
     out = df
-    for value, name in ranks.items():
-        out = out.join(_value_ranks(df, value, name, buckets),
-                       out[value].eqNullSafe(F.col("_rank_value")), "inner").drop("_rank_value")
+    for i, (value, name) in enumerate(ranks.items()):
+        own = placed.where(F.col("_rank") == i).select(F.col(held[i]).alias("_value"), (F.col("_start") + 1).cast("int").alias(name))
+        out = out.join(own, out[value].eqNullSafe(F.col("_value"))).drop("_value")
     return out
 
 
-def bucket_offsets(totals: DataFrame) -> DataFrame:
-    """``_b``, ``_off``: rows of all buckets ranked ahead (a higher ``_b``) of each bucket.
-
-    ``totals`` holds one row per bucket (``_b``, ``_bn``), at most buckets + 1
-    rows. They are gathered into one array by a global aggregate and the
-    running sums are taken inside it, so the bound on the size is explicit and
-    no window moves rows into a single partition.
-    """
-    gathered = totals.agg(F.collect_list(F.struct("_b", "_bn")).alias("_all"))
-    per_bucket = F.transform(F.col("_all"), lambda x: F.struct(
-        x["_b"].alias("_b"),
-        F.aggregate(F.filter(F.col("_all"), lambda y: y["_b"] > x["_b"]),
-                    F.lit(0).cast("long"), lambda acc, y: acc + y["_bn"]).alias("_off")))
-    return gathered.select(F.inline(per_bucket))
-
-
-def _value_ranks(df: DataFrame, value: str, out: str, buckets: int) -> DataFrame:
-    """One row per distinct value (NULL included) with its rank."""
-    v = F.col(value)
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    bounds = (counts.where(v.isNotNull())
-              .agg(F.percentile_approx(v, _bucket_probs(buckets), _SKETCH_ACCURACY).alias("_bounds"))
-              .scalar())
-    # NULL ranks first, so it gets a bucket above every value bucket.
-    keyed = (counts.withColumn("_bounds", bounds)
-             .withColumn("_b", F.when(v.isNull(), F.lit(buckets))
-                         .otherwise(_bucket_of(v, F.col("_bounds"))))
-             .drop("_bounds"))
-    ahead_in_bucket = Window.partitionBy("_b").orderBy(v.desc_nulls_first()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    keyed = keyed.withColumn("_ahead", F.coalesce(F.sum("_n").over(ahead_in_bucket), F.lit(0)))
-    # One row per bucket: at most buckets + 1 rows, so broadcasting it is safe.
-    totals = keyed.groupBy("_b").agg(F.sum("_n").alias("_bn"))
-    offsets = bucket_offsets(totals)
-    return keyed.join(F.broadcast(offsets), "_b") \
-        .select(v.alias("_rank_value"), (F.lit(1) + F.col("_off") + F.col("_ahead")).cast("int").alias(out))
-
-
 def exact_quantiles(
     df: DataFrame,
     groups: Sequence[str],
@@ -117,56 +96,19 @@ def exact_quantiles(
     non-NULL values; between two ranks it is interpolated linearly (the rule
     of pandas and of the SQL ``percentile`` function). Returns one row per
     group with a non-NULL value: the group columns, ``_count`` and one column
-    per name. The per-value counts feed three steps, so they are materialized
-    once. ``buckets`` defaults to the shuffle parallelism.
+    per name. ``buckets`` defaults to the shuffle parallelism.
     """
-    buckets = max(2, buckets or parallelism(df.sparkSession))
-    g = list(groups)
-    single = not g
-    if single:
-        df, g = df.withColumn("_all", F.lit(0)), ["_all"]
-    v = F.col(value)
-    vals = df.select(*g, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    counts = materialize(vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_n")))
-    bounds = counts.groupBy(*g).agg(
-        F.percentile_approx("_v", _bucket_probs(buckets), _SKETCH_ACCURACY).alias("_bounds"),
-        F.sum("_n").alias("_count"),
-    )
-    keyed = counts.join(bounds, g, "inner")
-    keyed = keyed.withColumn("_b", _bucket_of(F.col("_v"), F.col("_bounds"))).drop("_bounds")
-    before_in_bucket = Window.partitionBy(*g, "_b").orderBy("_v") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    keyed = keyed.withColumn("_before", F.coalesce(F.sum("_n").over(before_in_bucket), F.lit(0)))
-    # Per (group, bucket) totals: bounded by groups x buckets.
-    totals = keyed.groupBy(*g, "_b").agg(F.sum("_n").alias("_bn"))
-    by_group = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_bn").over(by_group), F.lit(0))) \
-        .select(*g, "_b", "_off")
-    placed = keyed.join(offsets, [*g, "_b"], "inner") \
-        .withColumn("_start", F.col("_off") + F.col("_before"))
-    # Target positions of each quantile: floor and ceiling of q * (n - 1).
-    targets = []
-    for i, q in enumerate(probs):
-        pos = F.lit(float(q)) * (F.col("_count") - 1).cast("double")
-        targets.append(F.struct(F.lit(i).alias("q"), F.floor(pos).alias("p"), F.lit(0).alias("hi")))
-        targets.append(F.struct(F.lit(i).alias("q"), F.ceil(pos).alias("p"), F.lit(1).alias("hi")))
-    hits = placed.withColumn(
-        "_t",
-        F.filter(F.array(*targets),
-                 lambda t: (t["p"] >= F.col("_start")) & (t["p"] < F.col("_start") + F.col("_n"))),
-    ).where(F.size("_t") > 0).select(*g, "_v", F.explode("_t").alias("_t"))
-    aggs = []
-    for i in range(len(probs)):
-        for hi in (0, 1):
-            aggs.append(F.max(F.when((F.col("_t.q") == i) & (F.col("_t.hi") == hi), F.col("_v")))
-                        .alias(f"_q{i}_{hi}"))
-    picked = hits.groupBy(*g).agg(*aggs)
-    result = bounds.select(*g, "_count").join(picked, g, "inner")
-    outs = []
-    for i, (q, name) in enumerate(zip(probs, names)):
-        pos = F.lit(float(q)) * (F.col("_count") - 1).cast("double")
-        frac = pos - F.floor(pos)
-        lo, hi = F.col(f"_q{i}_0"), F.col(f"_q{i}_1")
-        outs.append((lo + (hi - lo) * frac).alias(name))
-    out = result.select(*g, "_count", *outs)
-    return out.drop("_all") if single else out
+    g = list(groups) or ["_all"]
+    if not groups:
+        df = df.withColumn("_all", F.lit(0))
+    counts = df.select(*g, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull()) \
+        .groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    placed = _positions(counts, g, [F.col("_v").asc()], buckets)
+    position = [F.lit(float(q)) * (F.col("_count") - 1) for q in probs]
+    at = lambda p: F.max(F.when((p >= F.col("_start")) & (p < F.col("_start") + F.col("_n")), F.col("_v")))
+    picked = placed.groupBy(*g).agg(
+        F.max("_count").alias("_count"),
+        *[at(f(p)).alias(f"_{side}{i}") for i, p in enumerate(position) for side, f in (("low", F.floor), ("high", F.ceil))])
+    between = [F.col(f"_low{i}") + (F.col(f"_high{i}") - F.col(f"_low{i}")) * (p - F.floor(p)) for i, p in enumerate(position)]
+    out = picked.select(*g, "_count", *[b.alias(name) for b, name in zip(between, names)])
+    return out if groups else out.drop("_all")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from marketlens.functions import stats
 from marketlens.functions.stats import desc_ranks, exact_quantiles
 
 
@@ -73,3 +74,13 @@ def test_quantiles_of_a_single_value_and_no_group(spark):
     df = spark.createDataFrame(pd.DataFrame({"v": [3.0]}))
     r = exact_quantiles(df, [], "v", (0.25, 0.5), ("a", "b"), buckets=2).first()
     assert (r["_count"], r["a"], r["b"]) == (1, 3.0, 3.0)
+
+
+def test_a_hot_group_is_spread_over_many_tasks(spark, monkeypatch):
+    kept, materialize = [], stats.materialize
+    monkeypatch.setattr(stats, "materialize", lambda df: kept.append(materialize(df)) or kept[-1])
+    df = spark.range(8000).select(F.when(F.col("id") % 10 == 0, "small").otherwise("hot").alias("grp"), F.col("id").alias("v"))
+    got = {r["grp"]: r["m"] for r in exact_quantiles(df, ["grp"], "v", [0.5], ["m"], buckets=8).collect()}
+    assert got == {"small": 3995.0, "hot": 4000.0}
+    sizes = [r["count"] for r in kept[0].where("grp = 'hot'").groupBy("_b").count().collect()]
+    assert len(sizes) >= 6 and max(sizes) < 8000 / 3
