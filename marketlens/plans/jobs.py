@@ -138,9 +138,10 @@ def revenue_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
     fo, fi = m.fact_orders, m.fact_order_items
     views = {
         "executive_metrics": sales.executive_metrics(fo, fi),
-        "product_performance": products.product_performance(fo, fi, m.dim_product),
+        # Ranks and names add nothing to a total, so these two views are added up before them.
+        "product_performance": products.sales_by("product_id", fo, fi),
         "category_performance": products.category_performance(fo, fi, m.dim_product),
-        "seller_performance": products.seller_performance(fo, fi, m.raw.sellers),
+        "seller_performance": products.sales_by("seller_id", fo, fi),
     }
     return insights.revenue_reconciliation(views, fo, fi)
 
