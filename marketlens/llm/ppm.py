@@ -10,12 +10,14 @@ The trie can outgrow any one machine, so it stays spread over the cluster:
 
 1. texts are packed into pieces of a few megabytes; each piece lists its
    distinct context-and-symbol strings with their counts in learning texts;
-2. the lists are dealt out by the last two context bytes. A shard then holds a
-   whole branch of the trie: every longer context that ends in those bytes.
-   It sums the counts and works out each listed string's log-probability;
+2. the lists are dealt out by the last three context bytes. A shard then holds
+   every longer context that ends in those bytes: at most 2^24 strings for each
+   three, however common. It sums the counts and works out each listed string's
+   log-probability;
 3. the answers go back to their pieces, where each text adds up its own.
 
-Only the counts of contexts of at most one byte are broadcast: 65,536 at most.
+Only the counts of contexts of at most two bytes are broadcast: 2^24 numbers at
+most, and far fewer in real text.
 Word counts for a word-frequency baseline travel the same way, by word hash.
 """
 
@@ -119,19 +121,21 @@ def _pieces(shards: int, size: int):
                 for kind in counts:
                     k, n = _merged(counts[kind])
                     if kind == _GRAM:
-                        pairs = np.bincount((k & U64(0xFFFF)).astype(np.int64), n, 65536).astype(np.int64)
-                    shard = ((k >> U64(8)) & U64(0xFFFF) if kind == _GRAM else k) % U64(shards)
+                        short, at = np.unique(k[n > 0] & U64(0xFFFFFF), return_inverse=True)
+                        often = np.bincount(at, n[n > 0], len(short)).astype(np.int64)
+                    mixed = ((k >> U64(8)) & U64(0xFFFFFF)) * U64(0x9E3779B97F4A7C15) >> U64(40)
+                    shard = (mixed if kind == _GRAM else k) % U64(shards)
                     for s in np.unique(shard):
                         mine = shard == s
                         lists.append({"kind": kind, "shard": int(s), "keys": _pack_keys(k[mine]), "times": _pack(n[mine])})
                 row = {"piece": uuid.uuid4().hex, "ids": batch.column(0).slice(a, b - a).to_pylist(),
                        "learns": learns.tolist(), "sizes": _pack(np.concatenate(sizes)), "stream": _pack(np.concatenate(streams)),
                        "tokens": n_words + int(learns.sum()), "texts": int(learns.sum()),
-                       "pairs": [{"pair": int(p), "n": int(pairs[p])} for p in np.flatnonzero(pairs)], "lists": lists}
+                       "short": [{"gram": g, "n": c} for g, c in zip(short.tolist(), often.tolist())], "lists": lists}
                 yield pa.RecordBatch.from_pylist([row], schema=pa.schema([
                     ("piece", pa.string()), ("ids", pa.list_(batch.column(0).type)), ("learns", pa.list_(pa.bool_())),
                     ("sizes", pa.binary()), ("stream", pa.binary()), ("tokens", pa.int64()), ("texts", pa.int64()),
-                    ("pairs", pa.list_(pa.struct([("pair", pa.int32()), ("n", pa.int64())]))),
+                    ("short", pa.list_(pa.struct([("gram", pa.int32()), ("n", pa.int64())]))),
                     ("lists", pa.list_(pa.struct([("kind", pa.int32()), ("shard", pa.int64()),
                                                   ("keys", pa.binary()), ("times", pa.binary())])))]))
     return run
@@ -184,15 +188,31 @@ def log_probabilities(keys: np.ndarray, times: np.ndarray, pairs: np.ndarray) ->
     return out
 
 
-def _answers(pairs: np.ndarray):
+def _with_other_shards(keys: np.ndarray, times: np.ndarray, short: np.ndarray, often: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``keys`` and ``times`` with what other shards hold of the same two-byte contexts.
+
+    ``short`` and ``often`` count each two-byte context with its symbol over the whole
+    corpus. What this shard's own strings leave of a count is added as one string
+    after three bytes 0xFF, which no text in UTF-8 has, so longer contexts are as before.
+    """
+    here = np.isin(short >> U64(8), np.unique((keys >> U64(8)) & U64(0xFFFF)))
+    short, left = short[here], often[here]
+    own = keys[times > 0] & U64(0xFFFFFF)
+    left = left - np.bincount(np.searchsorted(short, own), times[times > 0], len(short)).astype(np.int64)
+    return np.concatenate([keys, short[left > 0] | U64(0xFFFFFF000000)]), np.concatenate([times, left[left > 0]])
+
+
+def _answers(short: np.ndarray, often: np.ndarray):
     """One shard: sums the pieces' counts and answers each piece's list."""
+    pairs = np.bincount((short & U64(0xFFFF)).astype(np.int64), often, 65536).astype(np.int64)
+
     def run(table: pa.Table) -> pa.Table:
         kind = table.column("kind")[0].as_py()
         lists = [_unpack_keys(x) for x in table.column("keys").to_pylist()]
         times = np.concatenate([_unpack(x, np.int64) for x in table.column("times").to_pylist()])
         keys, at = np.unique(np.concatenate(lists), return_inverse=True)
         times = np.bincount(at, times, len(keys))
-        values = log_probabilities(keys, times, pairs) if kind == _GRAM else times
+        values = log_probabilities(*_with_other_shards(keys, times, short, often), pairs) if kind == _GRAM else times
         cuts = np.cumsum([len(x) for x in lists])[:-1]
         return pa.table({"piece": table.column("piece"), "kind": table.column("kind"), "keys": table.column("keys"),
                          "values": pa.array([_pack(v.astype(np.float32)) for v in np.split(values[at], cuts)], pa.binary()),
@@ -250,14 +270,13 @@ def score_texts(docs: DataFrame, learns: Column, key: str = "doc_id", text: str
     id_type = source.schema["id"].dataType.simpleString()
     packed = saved(source.mapInArrow(_pieces(shards, piece_bytes), f"""
         piece string, ids array<{id_type}>, learns array<boolean>, sizes binary, stream binary, tokens long, texts long,
-        pairs array<struct<pair: int, n: long>>,
+        short array<struct<gram: int, n: long>>,
         lists array<struct<kind: int, shard: long, keys: binary, times: binary>>"""), "packed-texts")
     totals = packed.agg(F.sum("tokens").alias("tokens"), F.sum("texts").alias("texts")).first()
-    pairs = np.zeros(65536, np.int64)
-    for row in packed.select(F.inline("pairs")).groupBy("pair").agg(F.sum("n").alias("n")).collect():  # at most 65,536
-        pairs[row.pair] = row.n
+    counts = packed.select(F.inline("short")).groupBy("gram").agg(F.sum("n").alias("n")).toArrow().sort_by("gram")
+    short, often = counts.column("gram").to_numpy().astype(np.uint64), counts.column("n").to_numpy()
     answers = packed.select("piece", F.inline("lists")).groupBy("kind", "shard").applyInArrow(
-        _answers(pairs), "piece string, kind int, keys binary, values binary, distinct long")
+        _answers(short, often), "piece string, kind int, keys binary, values binary, distinct long")
     tokens, ends = totals.tokens or 0, totals.texts or 0
     names = ["id", "learnt", "words", "known", "logs", "score", "distinct"]
     arrow_id = to_arrow_type(source.schema["id"].dataType)
