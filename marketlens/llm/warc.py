@@ -3,15 +3,17 @@
 A capture is a response record, or a revisit that only points to an equal
 payload, with a request and a metadata record that name it in
 ``WARC-Concurrent-To``. Archives are written by Spark's text writer, whose line
-separator is the two line ends that close a record, and read as whole files;
-``RECORDS_PER_FILE`` keeps those small enough for one task.
+separator is the two line ends that close a record. A task reads an archive record
+by record: it holds the packed file, one record and a batch of results.
 """
 
 from __future__ import annotations
 
 import gzip
+import io
 import uuid
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +23,9 @@ from ..runtime import checkpoint_root
 from .tables import saved
 
 RECORDS_PER_FILE = 6000
+_BATCH_ROWS, _BATCH_BYTES = 500, 16 << 20
 _LINE = "\r\n"
+_END = _LINE.encode()
 _RECORD = ("record_id string, type string, concurrent_to string, target_uri string, date string, "
            "payload_digest string, fields map<string,string>, payload binary")
 
@@ -85,21 +89,21 @@ def _fields(lines: bytes) -> dict[str, str]:
     return {k.decode("utf-8", "replace").lower(): v.strip().decode("utf-8", "replace") for k, colon, v in pairs if colon}
 
 
-def parse(data: bytes) -> Iterator[dict]:
-    """The records of one archive, each cut by its stated length. A broken tail ends the archive."""
-    at = 0
-    while (head_end := data.find(b"\r\n\r\n", at)) >= 0:
-        head = _fields(data[at:head_end])
-        if not head.get("content-length", "").isdigit():
+def parse(archive: BinaryIO) -> Iterator[dict]:
+    """The records of one unpacked archive, each cut by its stated length. A broken tail ends the archive."""
+    while True:
+        lines = []
+        while (line := archive.readline()) not in (_END, b""):
+            lines.append(line)
+        head = _fields(b"".join(lines))
+        if not line or not head.get("content-length", "").isdigit():
             return
-        begin = head_end + 4
-        at = begin + int(head["content-length"])
-        block = data[begin:at]
+        block = archive.read(int(head["content-length"]))
+        archive.read(2 * len(_END))
         if "http" in head.get("content-type", ""):
             inner, _, payload = block.partition(b"\r\n\r\n")
         else:
             inner, payload = block, b""
-        at += 4
         yield {"record_id": head.get("warc-record-id"), "type": head.get("warc-type"),
                "concurrent_to": head.get("warc-concurrent-to"), "target_uri": head.get("warc-target-uri"),
                "date": head.get("warc-date"), "payload_digest": head.get("warc-payload-digest", "").removeprefix("sha1:") or None,
@@ -114,12 +118,16 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                data, rows = content.as_py(), []
-                for row in parse(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
+                packed, rows, size = content.as_buffer(), [], 0
+                archive = io.BytesIO(packed)
+                if archive.getbuffer()[:2] == b"\x1f\x8b":
+                    archive = io.BufferedReader(gzip.GzipFile(fileobj=archive), 1 << 17)
+                for row in parse(archive):
                     rows.append(row)
-                    if len(rows) == 500:
+                    size += len(row["payload"])
+                    if len(rows) == _BATCH_ROWS or size > _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows = []
+                        rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     return spark.read.format("binaryFile").load(folder).select("content").mapInArrow(run, _RECORD)

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import io
 import random
 from urllib.parse import urlsplit
 
@@ -30,6 +31,20 @@ def test_archives_round_trip(spark, scratch):
         first.setdefault(body, i)
 
 
+def test_records_are_read_one_by_one():
+    record = lambda kind, body: f"WARC/1.1\r\nWARC-Type: {kind}\r\nContent-Length: {len(body)}\r\n\r\n{body}\r\n\r\n".encode()
+    whole = record("warcinfo", "a: b\r\n") + record("resource", "") + record("resource", "\r\n\r\nx")
+    assert [r["type"] for r in warc.parse(io.BytesIO(whole))] == ["warcinfo", "resource", "resource"]
+    assert [r["fields"] for r in warc.parse(io.BytesIO(whole + b"WARC/1.1\r\nWARC-Ty"))][0] == [("a", "b")]
+    assert list(warc.parse(io.BytesIO(b""))) == []
+
+
+def test_no_pages(spark, scratch):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.write(warc.captures(pages, "page_id", "url", "html"), scratch + "/w")
+    assert warc.assemble(warc.read(spark, scratch + "/w")).count() == 0
+
+
 def test_repeated_and_missing_ids(spark, scratch):
     pages = spark.createDataFrame([(1, "u", "a"), (1, "u", "a"), (None, None, "a")], "page_id long, url string, html string")
     warc.write(warc.captures(pages, "page_id", "url", "html"), scratch + "/w")
