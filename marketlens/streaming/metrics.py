@@ -9,8 +9,8 @@
   whichever side arrives first waits in state, so an item may come before or
   after its order and nothing is dropped for lateness. The price is state
   that grows with the number of orders and items ever seen; it lives in the
-  RocksDB state store on local disk, is partitioned by order id across the
-  shuffle partitions, and is checkpointed incrementally.
+  RocksDB state store on local disk, is partitioned by order id, and is
+  checkpointed incrementally.
 * Every micro-batch yields deltas: one per new fact order (order counts) and
   one per newly joined item (revenue). ``foreachBatch`` adds them to the
   previous snapshot of the month table and writes the result as the snapshot
@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.exprs import item_revenue, month_start, ratio
 from ..functions.rules import PURCHASE
 from ..schema import RAW_ORDER_ITEMS, RAW_ORDERS
-from .ingest import use_rocksdb_state
+from .ingest import stateful_query
 
 SUMS = ("gross_revenue", "net_revenue", "gross_orders", "net_orders")
 
@@ -43,9 +43,8 @@ def _stream(spark: SparkSession, schema, path: str, max_files: int | None) -> Da
 def metric_deltas(orders: DataFrame, items: DataFrame, customers: DataFrame,
                   products: DataFrame, sellers: DataFrame) -> DataFrame:
     """Per-row deltas (month_start, delivered, orders, revenue) from the two streams."""
-    people = customers.select("customer_id").dropDuplicates(["customer_id"])
     fact_orders = orders.dropDuplicates(["order_id"]) \
-        .join(people, "customer_id", "left_semi") \
+        .join(customers.select("customer_id"), "customer_id", "left_semi") \
         .select("order_id", month_start(PURCHASE).alias("month_start"),
                 F.coalesce(F.col("order_status") == "delivered", F.lit(False)).alias("delivered"))
     valid_items = items.dropDuplicates(RAW_ORDER_ITEMS.columns) \
@@ -130,16 +129,16 @@ def merge_batch(spark: SparkSession, results_dir: str):
 def start_executive_metrics(spark: SparkSession, orders_dir: str, items_dir: str, customers: DataFrame,
                             products: DataFrame, sellers: DataFrame, results_dir: str, checkpoint_dir: str,
                             max_files_per_trigger: int | None = None,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Start the metrics stream over order and item files arriving in two folders."""
-    use_rocksdb_state(spark)
     orders = _stream(spark, RAW_ORDERS.schema, orders_dir, max_files_per_trigger)
     items = _stream(spark, RAW_ORDER_ITEMS.schema, items_dir, max_files_per_trigger)
     deltas = metric_deltas(orders, items, customers, products, sellers)
     writer = deltas.writeStream.foreachBatch(merge_batch(spark, results_dir)) \
         .option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with stateful_query(spark, state_partitions):
+        return writer.start()
 
 
 def read_executive_metrics(spark: SparkSession, results_dir: str) -> DataFrame:
