@@ -6,8 +6,8 @@ pooling), so a short insult counts alike in a short and in a long text. A
 logistic layer turns the responses into a score, which is calibrated to the
 labels' real share of toxic texts; a decision threshold is set per language.
 
-Training uses a bounded sample of labelled texts. Its size is a parameter; all
-else covers every text.
+The network is trained on a bounded number of labelled texts, a parameter. The
+calibration and the thresholds follow all other labelled texts.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from .tables import unused_name
@@ -28,6 +28,8 @@ DEPTH = 16
 SAMPLE_PER_LABEL = 4000
 COMMON_TOXIC = 150  # toxic texts that all languages together count for in the threshold of each
 _PAD = BUCKETS
+TRAINED_SHARE = 0.75  # of the labelled texts, while they are few; the others calibrate the scores
+LOGIT_STEP = 0.01  # texts are counted by their log-odds in steps of this size
 _PIECE = 1 << 19
 
 _LETTERS = np.arange(256, dtype=np.uint8)
@@ -74,9 +76,12 @@ class ToxicityModel:
             z[at[1:] - blank] = -np.inf
         return np.maximum(np.maximum.reduceat(z, at[:-1]) + self.bias, 0)
 
-    def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def logits(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         stream, at = tokens(data, offsets)
-        return 1 / (1 + np.exp(-np.clip(self.pooled(stream, at) @ self.weights + self.offset, -60, 60)))
+        return np.clip(self.pooled(stream, at) @ self.weights + self.offset, -60, 60)
+
+    def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-self.logits(data, offsets)))
 
     def rejected(self, score: Column, lang: Column) -> Column:
         """Whether a score reaches its language's threshold."""
@@ -162,10 +167,10 @@ def _without_labels() -> ToxicityModel:
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
         lang: str = "lang", sample_per_label: int = SAMPLE_PER_LABEL, steps: int = 600, seed: int = 7) -> ToxicityModel:
-    """Train on about ``sample_per_label`` texts of each label, drawn by a hash of the key.
+    """Train on up to ``TRAINED_SHARE`` of ``sample_per_label`` texts of each label, drawn by a hash of the key.
 
-    A quarter of the sample is kept from training to calibrate scores and
-    thresholds. ``lang`` only picks the threshold; it is no input of a score.
+    All labelled texts that the network was not trained on calibrate its scores
+    and thresholds. ``lang`` only picks the threshold; it is no input of a score.
     Each language's threshold follows its own labels, smoothed by those of all
     languages. Rows with a NULL label or key are left out; without both labels, or
     without labelled texts, every text scores 0.
@@ -174,40 +179,61 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     counts = {r.y: r.n for r in marks.groupBy("y").agg(F.count("*").alias("n")).collect()}
     if len(counts) < 2:
         return _without_labels()
-    share = {y: min(1.0, sample_per_label / n) for y, n in counts.items()}
+    share = {y: TRAINED_SHARE * min(1.0, sample_per_label / n) for y, n in counts.items()}
     draw = F.pmod(F.xxhash64("k"), F.lit(1_000_000)) / 1e6
-    picked = marks.where(draw < F.when(F.col("y") == 1, share[1]).otherwise(share[0]))
+    trained = draw < F.when(F.col("y") == 1, share[1]).otherwise(share[0])
     # Bounded by the sample size, so it can go to every task and no text is shuffled.
-    found = docs.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(lang).alias("g")).join(F.broadcast(picked), "k")
+    found = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).join(F.broadcast(marks.where(trained)), "k")
     rows = add_columns(found, "t", "tokens binary", lambda data, offsets: [[
         x.astype(np.uint16).tobytes() for x in np.split(*(lambda s, at: (s, at[1:-1]))(*tokens(data, offsets)))]],
-        ["k", "y", "g"], _PIECE).orderBy("k", "tokens").collect()
+        ["k", "y"], _PIECE).orderBy("k", "tokens").collect()
     if not rows:
         return _without_labels()
-    texts = [np.frombuffer(r.tokens, np.uint16).astype(np.int64) for r in rows]
-    y = np.array([r.y for r in rows], float)
-    kept = np.arange(len(rows)) % 4 == 0
-    model = _train([t for t, k in zip(texts, kept) if not k], y[~kept], steps, seed)
-    return _calibrated(model, [t for t, k in zip(texts, kept) if k], y[kept],
-                       np.where(y[kept] == 1, 1 / share[1], 1 / share[0]), [r.g for r, k in zip(rows, kept) if k])
+    model = _train([np.frombuffer(r.tokens, np.uint16).astype(np.int64) for r in rows], np.array([r.y for r in rows], float), steps, seed)
+    return _calibrated(model, _label_counts(docs.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(lang).alias("g")),
+                                            marks.where(~trained), model), share)
+
 
+def _label_counts(docs: DataFrame, marks: DataFrame, model: ToxicityModel) -> list[Row]:
+    """How many labelled texts have each language ``g``, label ``y`` and rounded log-odds ``z``.
 
-def _calibrated(model: ToxicityModel, texts: list[np.ndarray], y: np.ndarray, weight: np.ndarray, langs: list) -> ToxicityModel:
-    logits = np.array([(model.pooled(t, np.array([0, len(t)])) @ model.weights)[0] + model.offset for t in texts])
-    slope, shift = 1.0, 0.0
+    Texts are scored where they lie, and only keys and scores meet the labels. The
+    number of rows is bounded by the steps between the clipped log-odds.
+    """
+    scored = add_columns(docs, "t", "z int", lambda data, offsets: [np.rint(model.logits(data, offsets) / LOGIT_STEP).astype(np.int32)],
+                         ["k", "g"], _PIECE)
+    return scored.join(marks, "k").groupBy("g", "y", "z").agg(F.count("*").alias("n")).orderBy("z", "y", "g").collect()
+
+
+def _calibrated(model: ToxicityModel, counts: list[Row], trained: dict[int, float]) -> ToxicityModel:
+    """``model`` with scores and thresholds that follow ``counts``; ``trained`` is the share of each label missing there."""
+    if not counts:
+        return model
+    logits = np.array([r.z for r in counts]) * LOGIT_STEP
+    y, n = np.array([r.y for r in counts], float), np.array([r.n for r in counts], float)
+    weight = n / np.where(y == 1, 1 - trained[1], 1 - trained[0])
     design = np.stack([logits, np.ones(len(logits))], 1)
-    for _ in range(25):  # logistic regression on the logit, by Newton steps
-        p = 1 / (1 + np.exp(-np.clip(slope * logits + shift, -30, 30)))
-        grad = design.T @ (weight * (p - y)) + np.array([slope - 1, shift])
+    prior = np.array([1.0, 0.0])
+
+    def loss(at: np.ndarray) -> float:
+        z = design @ at
+        return float((weight * (np.logaddexp(0, z) - y * z)).sum() + ((at - prior) ** 2).sum() / 2)
+
+    line = prior
+    for _ in range(25):  # logistic regression on the logit, by Newton steps that are halved until they help
+        p = 1 / (1 + np.exp(-np.clip(design @ line, -30, 30)))
         hess = design.T @ (design * (weight * p * (1 - p))[:, None]) + np.eye(2)
-        slope, shift = np.array([slope, shift]) - np.linalg.solve(hess, grad)
+        step = np.linalg.solve(hess, design.T @ (weight * (p - y)) + line - prior)
+        size = next((h for h in 0.5 ** np.arange(30) if loss(line - h * step) < loss(line)), 0.0)
+        line = line - size * step
+    slope, shift = (float(x) for x in line)
     slope = max(slope, 0.05)
     model = ToxicityModel(model.table, model.bias, model.weights * slope, model.offset * slope + shift)
     scores = 1 / (1 + np.exp(-np.clip(slope * logits + shift, -60, 60)))
     model.default_threshold = _best_threshold(scores, y, weight)
-    for name in sorted({g for g in langs if g is not None}):
-        mine = np.array([g == name for g in langs])
-        model.thresholds[name] = _best_threshold(scores, y, weight * (mine + COMMON_TOXIC / max(1, (y == 1).sum())))
+    for name in sorted({r.g for r in counts if r.g is not None}):
+        mine = np.array([r.g == name for r in counts])
+        model.thresholds[name] = _best_threshold(scores, y, weight * (mine + COMMON_TOXIC / max(1, n[y == 1].sum())))
     return model
 
 

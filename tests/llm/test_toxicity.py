@@ -44,3 +44,11 @@ def test_without_documents_nothing_is_toxic(spark, corpus):
 def test_without_labels_nothing_is_toxic(spark, corpus):
     model = toxicity.fit(corpus.drop("toxic"), corpus.select("doc_id", "toxic").where("toxic = 0"))
     assert toxicity.drop_toxic(corpus.limit(20), model).count() == 20
+
+
+def test_all_texts_left_out_of_training_set_the_thresholds(spark, corpus, monkeypatch):
+    counted = []
+    original = toxicity._calibrated
+    monkeypatch.setattr(toxicity, "_calibrated", lambda model, counts, trained: counted.extend(counts) or original(model, counts, trained))
+    toxicity.fit(corpus.drop("toxic"), corpus.select("doc_id", "toxic"), sample_per_label=100, steps=5)
+    assert 1200 - 2 * 120 <= sum(r.n for r in counted) < 1200
