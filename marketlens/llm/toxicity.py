@@ -7,7 +7,8 @@ logistic layer turns the responses into a score, which is calibrated to the
 labels' real share of toxic texts; a decision threshold is set per language.
 
 The network is trained on a bounded number of labelled texts, a parameter. The
-calibration and the thresholds follow all other labelled texts.
+calibration and the thresholds count every labelled text once, each scored by a
+network that was not trained on it.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from .tables import unused_name
+from .tables import saved, unused_name
 from .text import U64, add_columns, words, xxh64
 
 BUCKETS = 1 << 15
@@ -28,7 +30,7 @@ DEPTH = 16
 SAMPLE_PER_LABEL = 4000
 COMMON_TOXIC = 150  # toxic texts that all languages together count for in the threshold of each
 _PAD = BUCKETS
-TRAINED_SHARE = 0.75  # of the labelled texts, while they are few; the others calibrate the scores
+FOLDS = 4  # of the training texts; each is scored by a network trained on the other three
 LOGIT_STEP = 0.01  # texts are counted by their log-odds in steps of this size
 _PIECE = 1 << 19
 
@@ -77,7 +79,9 @@ class ToxicityModel:
         return np.maximum(np.maximum.reduceat(z, at[:-1]) + self.bias, 0)
 
     def logits(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        stream, at = tokens(data, offsets)
+        return self.token_logits(*tokens(data, offsets))
+
+    def token_logits(self, stream: np.ndarray, at: np.ndarray) -> np.ndarray:
         return np.clip(self.pooled(stream, at) @ self.weights + self.offset, -60, 60)
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -167,51 +171,80 @@ def _without_labels() -> ToxicityModel:
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
         lang: str = "lang", sample_per_label: int = SAMPLE_PER_LABEL, steps: int = 600, seed: int = 7) -> ToxicityModel:
-    """Train on up to ``TRAINED_SHARE`` of ``sample_per_label`` texts of each label, drawn by a hash of the key.
-
-    All labelled texts that the network was not trained on calibrate its scores
-    and thresholds. ``lang`` only picks the threshold; it is no input of a score.
-    Each language's threshold follows its own labels, smoothed by those of all
-    languages. Rows with a NULL label or key are left out; without both labels, or
-    without labelled texts, every text scores 0.
+    """Train on up to ``sample_per_label`` texts of each label, drawn by a hash of the key.
+
+    Every labelled text counts for the calibration and the thresholds: those
+    outside the training set by the network's own score, the others by that of a
+    network trained without them. ``lang`` only picks the threshold; it is no
+    input of a score. Each language's threshold follows its own labels, smoothed
+    by those of all languages. Rows with a NULL label or key are left out; without
+    both labels, or without labelled texts, every text scores 0.
     """
     marks = labels.select(F.col(key).alias("k"), F.col(label).cast("int").alias("y")).where("k is not null and y in (0, 1)")
     counts = {r.y: r.n for r in marks.groupBy("y").agg(F.count("*").alias("n")).collect()}
     if len(counts) < 2:
         return _without_labels()
-    share = {y: TRAINED_SHARE * min(1.0, sample_per_label / n) for y, n in counts.items()}
+    share = {y: sample_per_label / n for y, n in counts.items()}
     draw = F.pmod(F.xxhash64("k"), F.lit(1_000_000)) / 1e6
     trained = draw < F.when(F.col("y") == 1, share[1]).otherwise(share[0])
+    texts = docs.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(lang).alias("g"))
     # Bounded by the sample size, so it can go to every task and no text is shuffled.
-    found = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).join(F.broadcast(marks.where(trained)), "k")
-    rows = add_columns(found, "t", "tokens binary", lambda data, offsets: [[
+    found = texts.join(F.broadcast(marks.where(trained)), "k")
+    sample = saved(add_columns(found, "t", "tokens binary", lambda data, offsets: [[
         x.astype(np.uint16).tobytes() for x in np.split(*(lambda s, at: (s, at[1:-1]))(*tokens(data, offsets)))]],
-        ["k", "y"], _PIECE).orderBy("k", "tokens").collect()
+        ["g", "y"], _PIECE), "toxicity-sample")
+    rows = sample.select("tokens", "y").orderBy("tokens", "y").collect()
     if not rows:
         return _without_labels()
-    model = _train([np.frombuffer(r.tokens, np.uint16).astype(np.int64) for r in rows], np.array([r.y for r in rows], float), steps, seed)
-    return _calibrated(model, _label_counts(docs.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(lang).alias("g")),
-                                            marks.where(~trained), model), share)
+    model = _train([_stream(r.tokens) for r in rows], np.array([r.y for r in rows], float), steps, seed)
+    scored = _cross_scored(sample, steps, seed).union(_scored(texts, marks.where(~trained), model))
+    # The number of rows is bounded by the steps between the clipped log-odds.
+    return _calibrated(model, scored.groupBy("g", "y", "z").agg(F.count("*").alias("n")).orderBy("z", "y", "g").collect())
+
+
+def _stream(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, np.uint16).astype(np.int64)
 
 
-def _label_counts(docs: DataFrame, marks: DataFrame, model: ToxicityModel) -> list[Row]:
-    """How many labelled texts have each language ``g``, label ``y`` and rounded log-odds ``z``.
+def _rounded(logits: np.ndarray) -> np.ndarray:
+    return np.rint(logits / LOGIT_STEP).astype(np.int32)
 
-    Texts are scored where they lie, and only keys and scores meet the labels. The
-    number of rows is bounded by the steps between the clipped log-odds.
+
+def _cross_scored(sample: DataFrame, steps: int, seed: int) -> DataFrame:
+    """Language ``g``, label ``y`` and rounded log-odds ``z`` of each training text, by a network trained on the other folds.
+
+    Equal texts share a fold. The networks are trained side by side, a task each.
+    """
+    def run(part: pa.Table) -> pa.Table:
+        part = part.sort_by([("tokens", "ascending"), ("y", "ascending")])
+        texts = [_stream(x) for x in part["tokens"].to_pylist()]
+        held, y = part["held"].to_numpy(), part["y"].to_numpy().astype(float)
+        mine = np.flatnonzero(held)
+        logits = np.zeros(0)
+        if len(mine):
+            model = _train([texts[i] for i in np.flatnonzero(~held)], y[~held], steps, seed)
+            logits = np.concatenate([model.token_logits(texts[i], np.array([0, len(texts[i])])) for i in mine])
+        return part.take(mine).select(["g", "y"]).append_column("z", pa.array(_rounded(logits)))
+
+    fold = F.pmod(F.xxhash64("tokens"), F.lit(FOLDS))
+    return sample.select("*", F.explode(F.sequence(F.lit(0), F.lit(FOLDS - 1))).alias("fold")) \
+        .withColumn("held", F.col("fold") == fold) \
+        .groupBy("fold").applyInArrow(run, f"g {sample.schema['g'].dataType.simpleString()}, y int, z int")
+
+
+def _scored(texts: DataFrame, marks: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Language ``g``, label ``y`` and rounded log-odds ``z`` of each text in ``marks``.
+
+    Texts are scored where they lie, and only keys and scores meet the labels.
     """
-    scored = add_columns(docs, "t", "z int", lambda data, offsets: [np.rint(model.logits(data, offsets) / LOGIT_STEP).astype(np.int32)],
-                         ["k", "g"], _PIECE)
-    return scored.join(marks, "k").groupBy("g", "y", "z").agg(F.count("*").alias("n")).orderBy("z", "y", "g").collect()
+    return add_columns(texts, "t", "z int", lambda data, offsets: [_rounded(model.logits(data, offsets))], ["k", "g"], _PIECE) \
+        .join(marks, "k").select("g", "y", "z")
 
 
-def _calibrated(model: ToxicityModel, counts: list[Row], trained: dict[int, float]) -> ToxicityModel:
-    """``model`` with scores and thresholds that follow ``counts``; ``trained`` is the share of each label missing there."""
-    if not counts:
-        return model
+def _calibrated(model: ToxicityModel, counts: list[Row]) -> ToxicityModel:
+    """``model`` with scores and thresholds that follow ``counts``, the number ``n`` of texts by ``g``, ``y`` and ``z``."""
     logits = np.array([r.z for r in counts]) * LOGIT_STEP
-    y, n = np.array([r.y for r in counts], float), np.array([r.n for r in counts], float)
-    weight = n / np.where(y == 1, 1 - trained[1], 1 - trained[0])
+    y, weight = np.array([r.y for r in counts], float), np.array([r.n for r in counts], float)
     design = np.stack([logits, np.ones(len(logits))], 1)
     prior = np.array([1.0, 0.0])
 
@@ -233,7 +266,7 @@ def _calibrated(model: ToxicityModel, counts: list[Row], trained: dict[int, floa
     model.default_threshold = _best_threshold(scores, y, weight)
     for name in sorted({r.g for r in counts if r.g is not None}):
         mine = np.array([r.g == name for r in counts])
-        model.thresholds[name] = _best_threshold(scores, y, weight * (mine + COMMON_TOXIC / max(1, n[y == 1].sum())))
+        model.thresholds[name] = _best_threshold(scores, y, weight * (mine + COMMON_TOXIC / max(1, weight[y == 1].sum())))
     return model
 
 

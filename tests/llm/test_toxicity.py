@@ -46,9 +46,11 @@ def test_without_labels_nothing_is_toxic(spark, corpus):
     assert toxicity.drop_toxic(corpus.limit(20), model).count() == 20
 
 
-def test_all_texts_left_out_of_training_set_the_thresholds(spark, corpus, monkeypatch):
+def test_every_labelled_text_sets_the_thresholds(spark, corpus, monkeypatch):
     counted = []
     original = toxicity._calibrated
-    monkeypatch.setattr(toxicity, "_calibrated", lambda model, counts, trained: counted.extend(counts) or original(model, counts, trained))
-    toxicity.fit(corpus.drop("toxic"), corpus.select("doc_id", "toxic"), sample_per_label=100, steps=5)
-    assert 1200 - 2 * 120 <= sum(r.n for r in counted) < 1200
+    monkeypatch.setattr(toxicity, "_calibrated", lambda model, counts: counted.extend(counts) or original(model, counts))
+    for size in (100, 4000):  # most texts stay outside the training set, then none
+        counted.clear()
+        toxicity.fit(corpus.drop("toxic"), corpus.select("doc_id", "toxic"), sample_per_label=size, steps=5)
+        assert sum(r.n for r in counted) == 1200 and sum(r.n for r in counted if r.y == 1) == corpus.where("toxic = 1").count()
