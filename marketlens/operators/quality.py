@@ -510,7 +510,15 @@ def analytics_validation_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 # Write gate -------------------------------------------------------------------
 
-def constraint_violations(df: DataFrame, spec) -> DataFrame:
+def keys_are_unique(df: DataFrame, key: Sequence[str]) -> bool:
+    """Whether no key value comes up twice, from a count of hashes alone.
+
+    Equal keys have equal hashes. False can also mean that two different keys share a hash.
+    """
+    return df.groupBy(F.xxhash64(*key).alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).isEmpty()
+
+
+def constraint_violations(df: DataFrame, spec, check_key: bool = True) -> DataFrame:
     """Violations of one table's key, NOT NULL and length constraints, one row each.
 
     'primary_key' counts rows beyond the first of each key value, so exact
@@ -518,7 +526,7 @@ def constraint_violations(df: DataFrame, spec) -> DataFrame:
     NULL and length rules.
     """
     frames = []
-    if spec.key:
+    if spec.key and check_key:
         pk = key_groups(df, spec.key).select(
             F.lit("primary_key").alias("constraint_name"), F.col("surplus_rows").alias("violations"))
         frames.append(pk)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.exprs import packed_id, unpacked_id
 from ..operators import etl, quality
 from ..schema import ANALYTICS_TABLES, RAW_TABLES, TableSpec, ddl, sql_type
 from ..runtime import materialize, parallelism
@@ -70,8 +71,12 @@ def _row_rule(spec: TableSpec):
 
 
 def enforce_gate(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Raise GateError if ``df`` breaks any key, NOT NULL or length constraint; return df."""
-    broken = quality.constraint_violations(df, spec).where(~F.col("passed")) \
+    """Raise GateError if ``df`` breaks any key, NOT NULL or length constraint; return df.
+
+    Keys are compared in full only if their hashes leave a doubt.
+    """
+    doubtful = bool(spec.key) and not quality.keys_are_unique(df, spec.key)
+    broken = quality.constraint_violations(df, spec, check_key=doubtful).where(~F.col("passed")) \
         .select("constraint_name", "violations").collect()
     if broken:
         detail = ", ".join(f"{r['constraint_name']}={r['violations']}" for r in broken)
@@ -155,41 +160,65 @@ def read_raw_layer(spark: SparkSession, warehouse: str) -> RawTables:
 
 # Analytics refresh ---------------------------------------------------------------
 
-def _flag_missing(rows: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
-    """``rows`` with a boolean ``flag``: no parent has the row's key (a NULL key never has one).
+FEW_IDS = 200_000  # so many can go to every task
 
-    The missing keys are found from the distinct keys and written out, so the
-    join back has two plain inputs and a key with very many rows can be split.
-    """
-    missing = rows.select(key).distinct().join(parents.select(key), key, "left_anti") \
-        .select(F.col(key).alias("_missing"), F.lit(True).alias(flag))
-    missing = materialize(missing.repartition(parallelism(rows.sparkSession)))
-    return rows.join(missing, rows[key].eqNullSafe(missing["_missing"]), "left") \
-        .drop("_missing").na.fill(False, [flag])
 
+def _without_parent(key: str, parents: DataFrame, *children: DataFrame) -> DataFrame:
+    """The distinct values of ``key`` in ``children`` that no parent has; NULL never has one."""
+    seen = [parents.where(F.col(key).isNotNull()).select(packed_id(key).alias("id"), F.lit(True).alias("known"))]
+    seen += [c.select(packed_id(key).alias("id"), F.lit(False).alias("known")) for c in children]
+    return quality.union_all(seen).groupBy("id").agg(F.bool_or("known").alias("known")) \
+        .where(~F.col("known")).select(unpacked_id("id").alias(key))
 
-def quarantined_rows(raw: RawTables, model: etl.AnalyticsModel) -> dict[str, DataFrame]:
+
+def unknown_references(raw: RawTables, orders_fact: DataFrame) -> dict[str, DataFrame]:
+    """For each key column, the values in raw rows that refer to nothing.
+
+    Only ids are shuffled. There are few such values as a rule, and then telling
+    the rows apart moves none of them.
+    """
+    children = {"customer_id": (raw.customers, raw.orders), "product_id": (raw.products, raw.order_items),
+                "seller_id": (raw.sellers, raw.order_items),
+                "order_id": (orders_fact, raw.order_items, raw.payments, raw.reviews)}
+    found = {key: materialize(_without_parent(key, *tables)) for key, tables in children.items()}
+    return {key: F.broadcast(ids) if ids.count() <= FEW_IDS else ids for key, ids in found.items()}
+
+
+def _flag_unknown(rows: DataFrame, unknown: DataFrame, key: str, flag: str) -> DataFrame:
+    """``rows`` with a boolean ``flag``: whether the row's key is among ``unknown``."""
+    ids = unknown.select(F.col(key).alias("_unknown"), F.lit(True).alias(flag))
+    return rows.join(ids, rows[key].eqNullSafe(ids["_unknown"]), "left").drop("_unknown").na.fill(False, [flag])
+
+
+def _told_apart(raw: RawTables, unknown: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The raw rows of each fact with the ``relationship`` that they break, or NULL."""
+    broken = {"fact_orders": (raw.orders, {"customer_id": "orders → customers"}),
+              "fact_order_items": (raw.order_items, {"order_id": "order_items → orders", "product_id": "order_items → products",
+                                                     "seller_id": "order_items → sellers"}),
+              "fact_payments": (raw.payments, {"order_id": "payments → orders"}),
+              "fact_reviews": (raw.reviews, {"order_id": "reviews → orders"})}
+    out = {}
+    for name, (rows, relationships) in broken.items():
+        flags = {f"_{key}": relationship for key, relationship in relationships.items()}
+        for key in relationships:
+            rows = _flag_unknown(rows, unknown[key], key, f"_{key}")
+        first = F.coalesce(*[F.when(F.col(flag), F.lit(relationship)) for flag, relationship in flags.items()])
+        out[name] = rows.withColumn("relationship", first).drop(*flags)
+    return out
+
+
+def quarantined_rows(raw: RawTables, model: etl.AnalyticsModel, unknown: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Distinct raw rows each fact leaves out, tagged with the broken relationship."""
-    fo = model.fact_orders.select("order_id")
-    known_customers = raw.customers.select("customer_id")
-    orders = raw.orders.distinct().join(known_customers, "customer_id", "left_anti") \
-        .withColumn("relationship", F.lit("orders → customers"))
-    items = raw.order_items.distinct()
-    for parents, key, flag in ((fo, "order_id", "_o"), (raw.products, "product_id", "_p"), (raw.sellers, "seller_id", "_s")):
-        items = _flag_missing(items, parents, key, flag)
-    item_rel = (F.when(F.col("_o"), F.lit("order_items → orders"))
-                .when(F.col("_p"), F.lit("order_items → products"))
-                .when(F.col("_s"), F.lit("order_items → sellers")))
-    bad_items = items.withColumn("relationship", item_rel).where(F.col("relationship").isNotNull()).drop("_o", "_p", "_s")
-    payments = raw.payments.distinct().join(fo, "order_id", "left_anti") \
-        .withColumn("relationship", F.lit("payments → orders"))
-    reviews = raw.reviews.distinct().join(fo, "order_id", "left_anti") \
-        .withColumn("relationship", F.lit("reviews → orders"))
-    return {"fact_orders": orders, "fact_order_items": bad_items,
-            "fact_payments": payments, "fact_reviews": reviews}
+    told = _told_apart(raw, unknown or unknown_references(raw, model.fact_orders))
+    return {name: rows.where(F.col("relationship").isNotNull()).distinct() for name, rows in told.items()}
 
 
 def _foreign_key_breaks(tables: Mapping[str, DataFrame]) -> list[str]:
+    links: dict[tuple[str, str], list[DataFrame]] = {}
+    for r in quality.ANALYTICS_RELATIONSHIPS:
+        links.setdefault((r.key, r.parent), []).append(tables[r.child])
+    if all(_without_parent(key, tables[parent], *children).isEmpty() for (key, parent), children in links.items()):
+        return []
     counts = quality._orphans(tables, quality.ANALYTICS_RELATIONSHIPS) \
         .where(F.col("orphan_rows") > 0).collect()
     return [f"{r['relationship']}={r['orphan_rows']}" for r in counts]
@@ -198,20 +227,27 @@ def _foreign_key_breaks(tables: Mapping[str, DataFrame]) -> list[str]:
 def analytics_layer_refresh(spark: SparkSession, raw: RawTables, warehouse: str) -> DataFrame:
     """Build, gate and publish the seven analytics tables; one report row per table.
 
-    Dimensions are written before facts. Each table must have a unique key
-    and no NULL required column, and every foreign key must resolve; only
-    then is the version published.
+    Dimensions are written before facts, and the order fact before those that
+    refer to it. Each table must have a unique key and no NULL required column,
+    and every foreign key must resolve; only then is the version published.
     """
     store = LayerStore(warehouse)
     layer, version = store.analytics(spark), new_version()
     model = etl.AnalyticsModel(raw)
-    written = {name: layer.write(version, name, df) for name, df in model.tables().items()}
+    written = {name: layer.write(version, name, getattr(model, name))
+               for name in ("dim_customer", "dim_product", "dim_seller", "fact_orders")}
+    unknown = unknown_references(raw, written["fact_orders"])
+    known = {name: rows.where(F.col("relationship").isNull()) for name, rows in _told_apart(raw, unknown).items()}
+    for name, fact in (("fact_order_items", etl.fact_order_items(known["fact_order_items"], None, None, None)),
+                       ("fact_payments", etl.fact_payments(known["fact_payments"], None)),
+                       ("fact_reviews", etl.fact_reviews(known["fact_reviews"], None))):
+        written[name] = layer.write(version, name, fact)
     for name, df in written.items():
         enforce_gate(df, ANALYTICS_TABLES[name])
     breaks = _foreign_key_breaks(written)
     if breaks:
         raise GateError("foreign keys broken: " + ", ".join(breaks))
-    for name, df in quarantined_rows(raw, model).items():
+    for name, df in quarantined_rows(raw, model, unknown).items():
         df.write.mode("overwrite").parquet(store.analytics_quarantine(version, name))
     layer.publish(version)
     reports = []

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.functions.exprs import packed_id, unpacked_id
 from marketlens.operators import etl
 from marketlens.plans import layers
 from marketlens.plans.published import PublishedTables
@@ -128,6 +129,20 @@ def test_items_without_a_parent_are_quarantined(spark, scratch):
     assert left_out.count() + kept.fact_order_items.count() == raw.order_items.distinct().count()
 
 
+def test_rows_are_told_apart_where_they_lie(spark, scratch):
+    raw = read_raw(spark, write_fixture(spark, os.path.join(scratch, "src")))
+    unknown = layers.unknown_references(raw, etl.AnalyticsModel(raw).fact_orders)
+    for rows in layers._told_apart(raw, unknown).values():
+        assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_packed_ids_come_back_unchanged(spark):
+    ids = ["00ff", "00FF", "0ff", "", "s1", "São", "0a\n", "01", None]
+    rows = spark.createDataFrame([(i,) for i in ids], "id string").withColumn("p", packed_id("id"))
+    got = rows.withColumn("back", unpacked_id("p")).collect()
+    assert [r.back for r in got] == ids and len({r.p and bytes(r.p) for r in got}) == len(ids)
+
+
 def test_failed_refresh_publishes_nothing(spark, scratch):
     src = write_fixture(spark, os.path.join(scratch, "src"))
     wh = os.path.join(scratch, "wh")
