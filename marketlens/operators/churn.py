@@ -75,7 +75,7 @@ def customer_features(orders: DataFrame, items: DataFrame, payments: DataFrame,
     the joins, so each join is person to person.
     """
     before = _dated_orders(orders).withColumn("_cut", as_of).where(F.col("_date") <= F.col("_cut"))
-    keys = before.select("order_id", "customer_unique_id", "_cut")
+    keys = before.select("order_id", "customer_unique_id")  # the same for every join, so it is shuffled once
     per_person = before.groupBy("customer_unique_id").agg(
         F.count(F.lit(1)).alias("orders_before"),
         F.max("_date").alias("_last"), F.min("_date").alias("_first"), F.max("_cut").alias("_cut"),
@@ -87,8 +87,8 @@ def customer_features(orders: DataFrame, items: DataFrame, payments: DataFrame,
         F.count(F.lit(1)).alias("payments_before"),
         F.avg("payment_installments").alias("avg_installments"),
         F.avg((F.col("payment_type") == "voucher").cast("double")).alias("voucher_share"))
-    rev_stats = reviews.join(keys, "order_id", "inner") \
-        .where(F.col("review_creation_date").cast("date") <= F.col("_cut")) \
+    rev_stats = reviews.where(F.col("review_creation_date").cast("date") <= as_of) \
+        .join(keys, "order_id", "inner") \
         .groupBy("customer_unique_id").agg(
             F.avg("review_score").alias("avg_review_score"), F.count(F.lit(1)).alias("reviews_before"))
     f = per_person.join(item_stats, "customer_unique_id", "left") \
