@@ -11,23 +11,46 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.exprs import packed_id, unpacked_id
 from ..operators import etl
 from ..operators.quality import union_all
 from ..runtime import materialize
-from ..schema import ANALYTICS_TABLES, RAW_TABLES
+from ..schema import ANALYTICS_TABLES
 from ..sources.raw import RawTables
 from .layers import LayerStore, enforce_gate
 from .published import new_version
 
 
-def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Rows that one table holds more often than the other. NULLs count as equal."""
-    columns = [F.col(f"`{c}`") for c in after.columns]
-    both = before.select(*columns, F.lit(-1).alias("_more")).union(after.select(*columns, F.lit(1)))
-    return both.groupBy(*columns).agg(F.sum("_more").alias("_more")).where(F.col("_more") != 0).drop("_more")
+# The text ids by which the rows of each raw table are found.
+IDS = {
+    "raw_customers": ("customer_id", "customer_unique_id"), "raw_orders": ("order_id", "customer_id"), "raw_order_items": ("order_id",),
+    "raw_payments": ("order_id",), "raw_reviews": ("order_id",), "raw_products": ("product_id",), "raw_sellers": ("seller_id",),
+    "raw_category_translation": ("product_category_name",),
+}
+
+
+def _digest(df: DataFrame, without: tuple[str, ...]) -> list[Column]:
+    """128 bits that stand for a row's other columns. Different rows share them by chance about once in 10^38 pairs."""
+    values = [F.col(f"`{c}`") for c in df.columns if c not in without]
+    values += [v.isNull() for v in values]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"_digest{seed}") for seed in (1, 2)]
+
+
+def changed_rows(before: DataFrame, after: DataFrame, ids: tuple[str, ...]) -> DataFrame:
+    """The ``ids`` of rows that one table holds more often than the other. NULLs count as equal.
+
+    Rows are compared by their ids and a digest of the rest, so long texts are not shuffled.
+    """
+    def side(df: DataFrame, more: int) -> DataFrame:
+        df = df.select(after.columns)
+        return df.select(*[packed_id(c).alias(c) for c in ids], *_digest(df, ids), F.lit(more).alias("_more"))
+
+    both = side(before, -1).union(side(after, 1))
+    return both.groupBy(*ids, "_digest1", "_digest2").agg(F.sum("_more").alias("_more")).where(F.col("_more") != 0) \
+        .select(*[unpacked_id(c).alias(c) for c in ids])
 
 
 def _keys(key: str, *sources: DataFrame) -> DataFrame:
@@ -38,7 +61,7 @@ def _keys(key: str, *sources: DataFrame) -> DataFrame:
 def affected_keys(before: RawTables, after: RawTables) -> dict[str, DataFrame]:
     """For each analytics table, the values of its first key column whose rows may differ."""
     old, new = before.by_name(), after.by_name()
-    changed = {n: materialize(changed_rows(old[n], new[n])) for n in RAW_TABLES if n != "raw_geolocation"}
+    changed = {n: materialize(changed_rows(old[n], new[n], ids)) for n, ids in IDS.items()}
 
     def touching(table: str, key: str, keys: DataFrame) -> DataFrame:
         """Earlier and present rows of a raw table that refer to one of ``keys``."""
@@ -89,9 +112,9 @@ def _rebuilt(table: str, keys: DataFrame, raw: RawTables, orders: DataFrame | No
 
 
 def _differences(before: DataFrame, after: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """One row: keys inserted, updated (another value) and deleted."""
+    """One row: keys inserted, updated (another value) and deleted. Both sides have the key and a digest of the rest."""
     def side(df: DataFrame, name: str) -> DataFrame:
-        return df.select(F.struct(*key).alias("key"), F.struct(*[c for c in df.columns if c not in key], F.lit(1)).alias(name))
+        return df.select(F.struct(*key).alias("key"), F.struct("_digest1", "_digest2").alias(name))
 
     both = side(before, "old").join(side(after, "new"), "key", "full")
     old, new = F.col("old"), F.col("new")
@@ -121,7 +144,9 @@ def incremental_refresh(spark: SparkSession, before: RawTables, after: RawTables
             updated[name] = layer.write(version, name, old.join(keys[name], first, "left_anti").select(spec.columns).unionByName(fresh))
         else:
             fresh, updated[name] = old.limit(0), old
-        counts = _differences(old.join(keys[name], first, "left_semi").select(spec.columns), fresh, spec.key)
+        short = lambda df: df.select(*spec.key, *_digest(df, spec.key))
+        # The keys are distinct, and before an inner join the rows are shortened first.
+        counts = _differences(short(old.select(spec.columns)).join(keys[name], first), short(fresh.select(spec.columns)), spec.key)
         total = updated[name].agg(F.count("*")).scalar()
         reports.append(materialize(counts.select(F.lit(name).alias("table_name"), "*", total.alias("rows_total"))))
     if anything:
