csv_source_load: sort only the lines around line breaks

Symptom: Loading CSV files sorted the whole text of every source, so each task held up to a full block of lines twice and could spill.
Evidence: The small table of quote counts was joined by a sort-merge join, which shuffled every line, and the first block of each file was always sorted to find its header. On 0.01 GB that was 40 MB of shuffle written and 68 MB read; spill was 0 at this size.
Fix: Broadcast the quote counts, which have one row per file split, and sort only blocks with line breaks inside quotes, plus the header line. Lines that do move carry a file number instead of the file's path.
Effect: at 1 GB of input CPU 1215 -> 861 s, shuffle 3.06 -> 0.54 GB, spill 0.86 -> 0.00 GB, read 13.66 -> 13.06 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 671 -> 109 MB; at 6 GB of input CPU 4930 -> 3619 s, shuffle 20.28 -> 3.25 GB, spill 15.27 -> 0.00 GB, read 81.73 -> 78.12 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 940 -> 470 MB; with hot keys, at 1 GB of input CPU 1059 -> 792 s, shuffle 3.05 -> 0.54 GB, spill 1.04 -> 0.00 GB, read 13.59 -> 12.99 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 671 -> 109 MB.

@@ -25,6 +25,9 @@ MULTILINE_SOURCES = frozenset({"raw_reviews"})
 # becomes NULL and a quoted empty string stays an empty string.
 _UNUSED_NULL = "\u0000<null>\u0000"
 
+# The rows of a window before the current one.
+_EARLIER = (Window.unboundedPreceding, -1)
+
 
 def load_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Read one source file with its fixed schema; a malformed value fails the read."""
@@ -66,6 +69,22 @@ def parse_timestamps(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ])
 
 
+def _placed_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` with what their block of the file tells about their place.
+
+    ``before_block`` counts the file's lines with an odd number of quotes before
+    the block. A ``plain`` line is a record of its own, whatever its place in the
+    block. The header line is never plain, nor are lines that look like it.
+    """
+    text = F.when(F.col("block") == 0, F.xxhash64("value"))
+    blocks = lines.groupBy("file", "block").agg(F.sum("odd").alias("in_block"), F.min_by(text, "line").alias("header")).select(
+        "file", "block", "in_block", "header", F.dense_rank().over(Window.orderBy("file")).alias("file_number"),
+        F.coalesce(F.sum("in_block").over(Window.partitionBy("file").orderBy("block").rowsBetween(*_EARLIER)), F.lit(0)).alias("before_block"))
+    # A block is one split of a file, so there are about as many rows here as the scan has tasks.
+    return lines.join(F.broadcast(blocks), ["file", "block"]).withColumn(
+        "plain", (F.col("in_block") == 0) & (F.col("before_block") % 2 == 0) & ((F.col("block") > 0) | (text != F.col("header"))))
+
+
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """Each record of the CSV files under ``path`` as one text, without each file's header line.
 
@@ -74,27 +93,24 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     closes such a record. Counting these lines, first per block and then within
     the blocks that have any, tells every line's place: an even number before it
     means that it begins a record, and half the number names the record. Blocks
-    without such lines are neither sorted nor moved.
+    without such lines are neither sorted nor moved. Lines that are moved carry
+    their file's number instead of its long path.
     """
     quotes = F.length("value") - F.length(F.translate("value", '"', ""))
     lines = spark.read.option("lineSep", "\n").text(path).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"), (quotes % 2).alias("odd"))
-    earlier = Window.unboundedPreceding, -1
-    blocks = lines.groupBy("file", "block").agg(F.sum("odd").alias("in_block")).select("file", "block", "in_block", F.coalesce(
-        F.sum("in_block").over(Window.partitionBy("file").orderBy("block").rowsBetween(*earlier)), F.lit(0)).alias("before_block"))
-    placed = lines.join(blocks, ["file", "block"])
-    plain = (F.col("block") > 0) & (F.col("in_block") == 0) & (F.col("before_block") % 2 == 0)
-
-    order = Window.partitionBy("file", "block").orderBy("line")
-    sorted_lines = placed.where(~plain).select(
-        "file", "block", "line", "value", "odd", F.row_number().over(order).alias("nth"),
-        (F.col("before_block") + F.coalesce(F.sum("odd").over(order.rowsBetween(*earlier)), F.lit(0))).alias("before")) \
+    placed = _placed_lines(lines)
+
+    order = Window.partitionBy("file_number", "block").orderBy("line")
+    sorted_lines = placed.where(~F.col("plain")).select(
+        "file_number", "block", "line", "value", "odd", F.row_number().over(order).alias("nth"),
+        (F.col("before_block") + F.coalesce(F.sum("odd").over(order.rowsBetween(*_EARLIER)), F.lit(0))).alias("before")) \
         .where((F.col("block") > 0) | (F.col("nth") > 1))
     whole = (F.col("before") % 2 == 0) & (F.col("odd") == 0)
-    joined = sorted_lines.where(~whole).groupBy("file", F.floor(F.col("before") / 2)).agg(
+    joined = sorted_lines.where(~whole).groupBy("file_number", F.floor(F.col("before") / 2)).agg(
         F.array_sort(F.collect_list(F.struct("block", "line", "value")))["value"].alias("lines"))
-    records = placed.where(plain).select("value").union(sorted_lines.where(whole).select("value")) \
+    records = placed.where("plain").select("value").union(sorted_lines.where(whole).select("value")) \
         .union(joined.select(F.array_join("lines", "\n")))
     # A file written with \r\n leaves \r behind the last field.
     return records.select(F.regexp_replace("value", r"\r\z", "").alias("record")).where(F.col("record") != "")

@@ -6,10 +6,11 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.plans.csv_load import csv_source_load
 from marketlens.schema import RAW_REVIEWS, RAW_SELLERS, RAW_TABLES
-from marketlens.sources.csv import csv_records, parse_records
+from marketlens.sources.csv import _placed_lines, csv_records, parse_records
 
 # Made-up review texts with everything that a careless reader would trip over.
 MESSAGES = ['plain', '', None, ' padded ', 'two\nlines', '"quoted"', 'a,b', 'last\n', '\nfirst', 'é😀', 'x\n\n"\n,"\ny', 'a\r\nb', '"\n']
@@ -46,6 +47,23 @@ def test_line_breaks_across_blocks(spark, scratch, block, end):
     assert len(got) == 400 and found == {r[0]: r[1:5] for r in rows}
 
 
+def test_lines_without_breaks_stay_where_they_are(spark, scratch):
+    header = "a,b\n"
+    for name in ("plain", "broken"):
+        with open(os.path.join(scratch, f"{name}.csv"), "w", encoding="utf-8") as f:
+            # Made-up rows; one of them repeats the header's text.
+            f.write(header + "".join(f"{name}{i},x\n" for i in range(50)) + header + ('"two\nlines",x\n' if name == "broken" else ""))
+    lines = spark.read.text(scratch).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"), F.col("value").rlike('^[^"]*"[^"]*$').cast("int").alias("odd"))
+    moved = _placed_lines(lines).where("not plain")
+    assert {r["value"] for r in moved.where("file like '%plain.csv'").collect()} == {header.strip()}
+    records = csv_records(spark, scratch)
+    assert sorted(r.record for r in records.collect()) == sorted(
+        [f"{name}{i},x" for name in ("plain", "broken") for i in range(50)] + [header.strip()] * 2 + ['"two\nlines",x'])
+    assert "SortMergeJoin" not in records._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_bad_value_keeps_its_source_out(spark, scratch):
     values = {"string": "x", "int": "7", "decimal(12,2)": "1.50", "decimal(12,3)": "1.5", "decimal(12,8)": "-8.25",
               "timestamp_ntz": "2020-01-02 03:04:05"}
