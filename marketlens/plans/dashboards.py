@@ -2,21 +2,39 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import customers, insights, products, sales
-from ..operators.etl import AnalyticsModel
+from ..functions.rules import PURCHASE
+from ..operators import customers, etl, insights, products, sales
 from ..operators.quality import union_all
-from ..runtime import materialize
+from ..runtime import materialize, parallelism
 from .published import PublishedTables, new_version
 
 
-def dashboard_tables(model: AnalyticsModel) -> dict[str, DataFrame]:
-    """The eleven tables, all computed from one copy of the facts and dimensions."""
-    orders, items, dim_product, dim_customer = (
-        materialize(t) for t in (model.fact_orders, model.fact_order_items, model.dim_product, model.dim_customer))
-    behavior = customers.customer_behavior(orders, items)
+def kept_by_order(facts: DataFrame) -> DataFrame:
+    """``facts`` grouped and sorted by order, and kept so until unpersisted. Joins by order then move neither side."""
+    return facts.repartition(parallelism(facts.sparkSession), "order_id").sortWithinPartitions("order_id") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def shared_facts(model: etl.AnalyticsModel) -> tuple[DataFrame, DataFrame]:
+    """The order and item facts with the columns that the dashboards need, from one state of the raw data."""
+    orders = materialize(model.fact_orders.select("order_id", "customer_unique_id", "order_status", PURCHASE))
+    items = etl.fact_order_items(model.raw.order_items, orders, model.raw.products, model.raw.sellers)
+    return orders, materialize(items.select("order_id", "product_id", "price", "freight_value"))
+
+
+def dashboard_tables(model: etl.AnalyticsModel, facts: tuple[DataFrame, DataFrame], by_order: tuple[DataFrame, DataFrame]) -> dict[str, DataFrame]:
+    """The eleven tables, all computed from one copy of the facts and dimensions.
+
+    ``by_order`` holds the same facts grouped by order. The cube takes them as
+    they are: its tasks would otherwise do all its groupings at once.
+    """
+    dim_product, dim_customer = materialize(model.dim_product), materialize(model.dim_customer)
+    orders, items = by_order
+    behavior = materialize(customers.customer_behavior(orders, items))
     return {
         "executive_metrics": sales.executive_metrics(orders, items),
         "sales_growth": sales.sales_growth(orders, items),
@@ -28,7 +46,7 @@ def dashboard_tables(model: AnalyticsModel) -> dict[str, DataFrame]:
         "new_vs_returning": customers.new_vs_returning(orders),
         "cohort_retention": customers.cohort_retention(orders),
         "churn_rate_summary": insights.churn_rate_summary(behavior),
-        "kpi_cube": insights.kpi_cube(orders, items, dim_product, dim_customer),
+        "kpi_cube": insights.kpi_cube(*facts, dim_product, dim_customer),
     }
 
 
@@ -38,10 +56,16 @@ def dashboard_tables_publish(spark: SparkSession, model: AnalyticsModel, folder:
     Returns the number of rows of each table. A run that fails before the end
     leaves the tables published before.
     """
-    tables = dashboard_tables(model)
-    target = PublishedTables(spark, folder, "dashboards", {n: df.schema for n, df in tables.items()})
-    version = new_version()
-    written = {name: target.write(version, name, df) for name, df in tables.items()}
+    facts = shared_facts(model)
+    by_order = tuple(kept_by_order(f) for f in facts)
+    try:
+        tables = dashboard_tables(model, facts, by_order)
+        target = PublishedTables(spark, folder, "dashboards", {n: df.schema for n, df in tables.items()})
+        version = new_version()
+        written = {name: target.write(version, name, df) for name, df in tables.items()}
+    finally:
+        for kept in by_order:
+            kept.unpersist()
     target.publish(version)
     return union_all([df.agg(F.count(F.lit(1)).alias("rows_written")).select(F.lit(name).alias("table_name"), "rows_written")
                       for name, df in written.items()])

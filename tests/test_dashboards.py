@@ -7,26 +7,45 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators import churn
+from marketlens.operators import churn, products, sales
 from marketlens.operators.etl import AnalyticsModel
 from marketlens.plans import jobs
-from marketlens.plans.dashboards import dashboard_tables_publish
+from marketlens.plans.dashboards import dashboard_tables_publish, kept_by_order, shared_facts
 from marketlens.sources.raw import read_raw
 
 from .conftest import data_root
 
 
-def test_dashboard_tables_hold_the_queries_rows(spark, sf0001, scratch):
+@pytest.mark.parametrize("snapshot", ["sf0.001", "odd"])
+def test_dashboard_tables_hold_the_queries_rows(spark, snapshot, scratch):
+    raw_dir = os.path.join(data_root(), snapshot)
     report = {r["table_name"]: r["rows_written"]
-              for r in dashboard_tables_publish(spark, AnalyticsModel(read_raw(spark, sf0001)), scratch).collect()}
+              for r in dashboard_tables_publish(spark, AnalyticsModel(read_raw(spark, raw_dir)), scratch).collect()}
     assert len(report) == 11
     for name in ("executive_metrics", "kpi_cube", "customer_behavior"):
-        published, expected = spark.table(f"dashboards.{name}"), getattr(jobs, name)(spark, sf0001)
+        published, expected = spark.table(f"dashboards.{name}"), getattr(jobs, name)(spark, raw_dir)
         assert published.columns == expected.columns
         assert published.count() == report[name] == expected.count()
         assert published.exceptAll(expected).count() == 0
 
 
+def test_facts_are_shuffled_by_order_once(spark, sf0001):
+    orders, items = map(kept_by_order, shared_facts(AnalyticsModel(read_raw(spark, sf0001))))
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for table in (sales.monthly_order_figures(orders, items), products.delivered_items(orders, items)):
+            table.collect()
+            plan = table._jdf.queryExecution().executedPlan().toString()
+            # What the kept facts were made from is listed below each InMemoryRelation.
+            joined = plan.split("InMemoryRelation")[0]
+            assert "SortMergeJoin" in joined and "hashpartitioning(order_id" not in joined
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+        orders.unpersist()
+        items.unpersist()
+
+
 def test_assessment_covers_all_sources_and_sections(spark, sf0001):
     rows = jobs.dataset_assessment_run(spark, sf0001).collect()
     assert {r["item"] for r in rows if r["section"] == "table_overview"} == {
